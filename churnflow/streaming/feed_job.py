@@ -82,12 +82,19 @@ class FeedLoader:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         self.process(batch_df, batch_id)
 
+    def prepare(self, batch_df: DataFrame) -> DataFrame:
+        """Parsed messages of a batch (partition, offset, timestamp, value, status, leaves)."""
+        msgs = feed(batch_df, self.topic).select("partition", "offset", "timestamp", "value")
+        return parse_messages(msgs)
+
     def process(self, batch_df: DataFrame, batch_id: int) -> dict:
         spark = self.spark
-        msgs = feed(batch_df, self.topic).select("partition", "offset", "timestamp", "value")
-        if msgs.isEmpty():
+        if batch_df.isEmpty():
+            return {}
+        parsed = self.prepare(batch_df).persist()
+        if parsed.isEmpty():
+            parsed.unpersist()
             return {}
-        parsed = parse_messages(msgs).persist()
         try:
             entry, base = self._ledger_entry(batch_id)
             ranges = id_ranges(parsed, entry["id_base"] if entry else base).persist()
@@ -165,3 +172,27 @@ def run_available(source: DataFrame, loader: FeedLoader, checkpoint: str) -> Non
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+
+
+class LandingLoader(FeedLoader):
+    """foreachBatch handler of a file stream over the landing folder: each new file's records
+    are loaded exactly as feed messages are (failed lines quarantined as malformed_json)."""
+
+    def __init__(self, spark: SparkSession, target: str, master: DataFrame, folder: str, **kw):
+        super().__init__(spark, target, master, **kw)
+        self.folder = folder
+
+    def prepare(self, batch_df: DataFrame) -> DataFrame:
+        from ..plans.landing_reports import parse_landing
+        from ..sources.landing import json_autodetect, select_json_files
+        return parse_landing(json_autodetect(select_json_files(batch_df, self.folder)))
+
+
+def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files of the landing folder as a stream of binaryFile rows (each file read once)."""
+    from .. import schemas as _S
+    reader = spark.readStream.format("binaryFile").schema(_S.FILE_FRAME_SCHEMA).option(
+        "pathGlobFilter", "*.[jJ][sS][oO][nN]")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.load(folder)

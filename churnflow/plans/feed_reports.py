@@ -276,3 +276,27 @@ def view_rows_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, child row counts and the number of view rows they produce."""
     r = load(spark, data_dir)
     return _view_rows(r.kept, r.children)
+
+
+# ---- reference SQL (DuckDB dialect) of the reports plain SQL can state ---------------------------
+
+OFFSET_GAPS_SQL = """
+SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS messages,
+       max("offset") - min("offset") + 1 - count(*) AS missing
+FROM customer_messages WHERE topic = 'telco.customer-profiles'
+GROUP BY "partition"
+"""
+
+LATE_MESSAGES_SQL = """
+SELECT "partition", "offset", "timestamp", epoch_us(prev_max) - epoch_us("timestamp") AS lag_us
+FROM (SELECT "partition", "offset", "timestamp",
+             max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+      FROM customer_messages WHERE topic = 'telco.customer-profiles') t
+WHERE prev_max > "timestamp"
+"""
+
+TOPIC_MESSAGES_SQL = """
+SELECT "partition", "offset", "timestamp", "key", "value"
+FROM customer_messages WHERE topic = 'telco.customer-profiles'
+"""

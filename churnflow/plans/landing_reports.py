@@ -109,3 +109,15 @@ def landing_load(spark: SparkSession, data_dir: str, load_ts=AS_OF):
 def landing_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """rows_written per table when the landing folder is loaded like the feed, as one batch."""
     return stream_totals(landing_load(spark, data_dir))
+
+
+# ---- reference SQL (DuckDB dialect) -------------------------------------------------------------
+
+JSON_FILES_SQL = """
+SELECT path, regexp_extract(path, '[^/]*$') AS file_name
+FROM landing_files
+WHERE starts_with(path, '/landing/telecom/inbox/')
+  AND length(path) > length('/landing/telecom/inbox/')
+  AND strpos(substr(path, length('/landing/telecom/inbox/') + 1), '/') = 0
+  AND lower(path) LIKE '%.json'
+"""

@@ -23,3 +23,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder, unique to this run."""
     return f"{shared_dir(spark)}/churnflow/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write `df` once as a Parquet table in a fresh shared folder and read it back.
+
+    Used where several branches of one plan need the same expensive rows (the parsed feed): they
+    then scan columnar files, each reading only its columns, instead of re-parsing the input, and
+    the lineage is cut, so a lost executor does not send the job back to the raw payloads."""
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

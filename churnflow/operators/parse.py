@@ -46,15 +46,20 @@ def parse_messages(frame: DataFrame, keep: list[str] | None = None, value_col: s
     keep: columns of the frame to carry besides the payload (default: all of them). Leaves match
     keys exactly; an absent or null struct gives null leaves; messages that are neither ok nor
     missing_key get null leaves.
+
+    The status and leaves come out of a generator over the parsed struct. Catalyst cannot push a
+    filter on generated columns below the generator, so a later filter on status runs on the
+    parsed rows instead of repeating the JSON parse inside the scan's filter.
     """
     keep = [c for c in (frame.columns if keep is None else keep) if c != value_col]
     value = F.col(value_col)
     parsed = frame.select(*keep, value, F.from_json(value.cast("string"), _TYPED, JSON_OPTIONS).alias("_d"))
     d = F.col("_d")
-    classified = parsed.select(*keep, value, d, classify(value, value.cast("string"), d).alias("status"))
+    fields = [classify(value, value.cast("string"), d).alias("status")] + [leaf_of(d, n).alias(n) for n in S.LEAF_NAMES]
+    generated = parsed.select(*keep, value, F.inline(F.array(F.struct(*fields))))
     usable = F.col("status").isin(S.OK, S.MISSING_KEY)
-    leaves = [F.when(usable, leaf_of(d, n)).alias(n) for n in S.LEAF_NAMES]
-    return classified.select(*keep, value, "status", *leaves)
+    leaves = [F.when(usable, F.col(n)).alias(n) for n in S.LEAF_NAMES]
+    return generated.select(*keep, value, "status", *leaves)
 
 
 def feed(frame: DataFrame, topic: str = S.FEED_TOPIC) -> DataFrame:

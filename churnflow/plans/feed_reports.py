@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..catalog import table
+from ..catalog import stage, table
 from ..functions.flags import truncate_score
 from ..operators import normalize
 from ..operators.parse import feed, parse_messages
@@ -160,8 +160,10 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- the load, as one batch ----------------------------------------------------------------------
 
 def load(spark: SparkSession, data_dir: str, load_ts=AS_OF, keep_keyless: bool = False):
-    """The main load over the whole feed as one batch (lazy frames, nothing written)."""
-    return plan_load(parsed_feed(spark, data_dir), table(spark, data_dir, "customer_master"),
+    """The main load over the whole feed as one batch. The feed is parsed once into a staged
+    table (catalog.stage); everything after it is lazy."""
+    parsed = stage(spark, parsed_feed(spark, data_dir), "parsed-feed")
+    return plan_load(parsed, table(spark, data_dir, "customer_master"),
                      LoadOptions(load_ts=load_ts, keep_keyless=keep_keyless))
 
 
@@ -209,20 +211,25 @@ def error_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_totals(result, keep_keyless: bool = False) -> DataFrame:
-    """rows_written of the seven tables for a load computed as one batch."""
+    """rows_written of the seven tables for a load computed as one batch: one aggregate over the
+    decided messages (children and quarantine) and one over the new customers."""
     from .load import yields_children
     d = result.decided
     ok_children = yields_children(keep_keyless)
     aggs = [F.count_if(ok_children & F.col(n + "__final").isNull()).alias(n) for n in S.CHILD_NAMES]
-    child = d.agg(*aggs)
-    entries = [F.struct(F.lit(n).alias("table_name"), F.col(n).cast("bigint").alias("rows_written"))
-               for n in S.CHILD_NAMES]
-    child_rows = child.select(F.inline(F.array(*entries)))
-    cust = result.customers.agg(F.count(F.lit(1)).alias("rows_written")).select(
+    rejected = [F.when(F.col("status") != S.OK, 1).otherwise(0),
+                F.when((F.col("status") == S.OK) & F.col("customers__final").isNotNull(), 1).otherwise(0)]
+    rejected += [F.when(ok_children & F.col(n + "__final").isNotNull(), 1).otherwise(0) for n in S.CHILD_NAMES]
+    total = rejected[0]
+    for r in rejected[1:]:
+        total = total + r
+    aggs.append(F.sum(total).alias(S.ERRORS_TABLE))
+    entries = [F.struct(F.lit(n).alias("table_name"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("rows_written"))
+               for n in S.CHILD_NAMES + [S.ERRORS_TABLE]]
+    rest = d.agg(*aggs).select(F.inline(F.array(*entries)))
+    cust = result.customers.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written")).select(
         F.lit("customers").alias("table_name"), "rows_written")
-    err = result.errors.agg(F.count(F.lit(1)).alias("rows_written")).select(
-        F.lit(S.ERRORS_TABLE).alias("table_name"), "rows_written")
-    return cust.unionByName(child_rows).unionByName(err)
+    return cust.unionByName(rest)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

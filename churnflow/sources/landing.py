@@ -34,12 +34,21 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.[jJ][sS][oO][nN]").load(folder)
 
 
+def _local(path: str) -> str:
+    """file:///a/b and file:/a/b name the same local path as /a/b."""
+    for scheme in ("file://", "file:"):
+        if path.startswith(scheme):
+            return "/" + path[len(scheme):].lstrip("/")
+    return path
+
+
 def select_json_files(files: DataFrame, folder: str) -> DataFrame:
     """Regular files directly in `folder` whose name ends in .json in any letter case."""
-    prefix = folder.rstrip("/") + "/"
-    rest = F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
+    prefix = _local(folder).rstrip("/") + "/"
+    path = F.regexp_replace(F.col("path"), r"^file:/*", "/")
+    rest = F.substring(path, len(prefix) + 1, 1 << 30)
     name = F.substring_index(F.col("path"), "/", -1)
-    chosen = F.col("path").startswith(prefix) & ~rest.contains("/") & name.rlike(r"(?i)\.json\z") & (rest != "")
+    chosen = path.startswith(prefix) & ~rest.contains("/") & name.rlike(r"(?i)\.json\z") & (rest != "")
     return files.where(chosen).withColumn("file_name", name)
 
 

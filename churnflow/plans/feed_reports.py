@@ -117,15 +117,22 @@ def feed_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("customer_id").alias("customers")))
 
 
-def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_message_report(spark: SparkSession, data_dir: str, chunk: int = 1 << 20) -> DataFrame:
     """Messages whose timestamp is earlier than that of some earlier-offset message of the partition.
 
-    A running maximum over the offset order of each partition; partitions are the broker's own
-    units of order, and the window sorts within each one."""
-    msgs = feed_messages(spark, data_dir).select("partition", "offset", "timestamp")
-    w = Window.partitionBy("partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    prev = msgs.withColumn("prev_max", F.max("timestamp").over(w))
-    late = prev.where(F.col("prev_max") > F.col("timestamp"))
+    A running maximum of timestamps in offset order, computed in two levels so that no task sorts a
+    whole broker partition: offsets are cut into chunks of `chunk` offsets; each chunk's maximum is
+    aggregated, the maxima of earlier chunks are combined over the small per-chunk table, and the
+    running maximum inside a chunk is a window over at most `chunk` rows."""
+    msgs = feed_messages(spark, data_dir).select("partition", "offset", "timestamp").withColumn(
+        "chunk", F.floor(F.col("offset") / F.lit(chunk)))
+    per_chunk = msgs.groupBy("partition", "chunk").agg(F.max("timestamp").alias("chunk_max"))
+    earlier = Window.partitionBy("partition").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.select("partition", "chunk", F.max("chunk_max").over(earlier).alias("before_chunk"))
+    inside = Window.partitionBy("partition", "chunk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    running = msgs.withColumn("in_chunk", F.max("timestamp").over(inside)).join(carried, ["partition", "chunk"])
+    prev_max = F.greatest(F.col("in_chunk"), F.col("before_chunk"))
+    late = running.withColumn("prev_max", prev_max).where(F.col("prev_max") > F.col("timestamp"))
     lag = F.unix_micros(F.col("prev_max")) - F.unix_micros(F.col("timestamp"))
     return late.select("partition", "offset", "timestamp", lag.alias("lag_us"))
 
@@ -159,12 +166,13 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- the load, as one batch ----------------------------------------------------------------------
 
-def load(spark: SparkSession, data_dir: str, load_ts=AS_OF, keep_keyless: bool = False):
+def load(spark: SparkSession, data_dir: str, load_ts=AS_OF, keep_keyless: bool = False,
+         hot_rows: int = LoadOptions.hot_rows):
     """The main load over the whole feed as one batch. The feed is parsed once into a staged
     table (catalog.stage); everything after it is lazy."""
     parsed = stage(spark, parsed_feed(spark, data_dir), "parsed-feed")
     return plan_load(parsed, table(spark, data_dir, "customer_master"),
-                     LoadOptions(load_ts=load_ts, keep_keyless=keep_keyless))
+                     LoadOptions(load_ts=load_ts, keep_keyless=keep_keyless, hot_rows=hot_rows))
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,10 @@ class LoadOptions:
     load_ts: _dt.datetime
     batch_id: int = 0
     keep_keyless: bool = False
+    # A customer with at least this many candidates in one load is a hot key: its messages are
+    # joined map-side against a broadcast of the hot keys' kept rows. At most rows / hot_rows keys
+    # qualify, which bounds the broadcast.
+    hot_rows: int = 1_000_000
 
 
 def stored_customers(master: DataFrame) -> DataFrame:
@@ -66,34 +70,59 @@ def candidates(parsed: DataFrame, keep_keyless: bool = False) -> DataFrame:
     return rows.select(*cols)
 
 
-def winners(cands: DataFrame, stored: DataFrame, load_ts) -> DataFrame:
+def key_stats(cands: DataFrame) -> DataFrame:
+    """Per customer_id of ok messages: the earliest conforming candidate (w, null when none
+    conforms) and the number of candidates (n). One grouped aggregate; partial aggregation
+    collapses a hot key before the shuffle."""
+    ok = cands.where(F.col("status") == S.OK)
+    first = F.struct(*[F.col(c) for c in ORDER], *[F.col("c_" + a) for a in CUST_ATTRS])
+    return ok.groupBy("customer_id").agg(F.min(F.when(F.col("c_reason").isNull(), first)).alias("w"),
+                                         F.count(F.lit(1)).alias("n"))
+
+
+def winners(stats: DataFrame, stored: DataFrame, load_ts) -> DataFrame:
     """New customers: per key not stored, the earliest conforming candidate."""
-    ok = cands.where((F.col("status") == S.OK) & F.col("c_reason").isNull())
-    first = (ok.groupBy("customer_id")
-             .agg(F.min(F.struct(*[F.col(c) for c in ORDER], *[F.col("c_" + a) for a in CUST_ATTRS])).alias("w")))
-    fresh = first.join(stored.select("customer_id"), "customer_id", "left_anti")
+    fresh = stats.where(F.col("w").isNotNull()).join(stored.select("customer_id"), "customer_id", "left_anti")
     return fresh.select("customer_id", *[F.col("w." + "c_" + a).alias(a) for a in CUST_ATTRS],
                         F.lit(True).alias("is_new"),
                         F.lit(load_ts).cast("timestamp_ntz").alias("created_at"))
 
 
-def kept_customers(cands: DataFrame, stored: DataFrame, load_ts) -> DataFrame:
+def kept_customers(stats: DataFrame, stored: DataFrame, load_ts) -> DataFrame:
     """The customers table after the load: stored rows plus the new winners, one row per key."""
-    return stored.unionByName(winners(cands, stored, load_ts))
+    return stored.unionByName(winners(stats, stored, load_ts))
+
+
+def hot_keys(stats: DataFrame, hot_rows: int) -> DataFrame:
+    return stats.where(F.col("n") >= F.lit(int(hot_rows))).select("customer_id")
+
+
+def attach_kept(cands: DataFrame, kept_cols: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Left join of the messages with the kept customer rows.
+
+    Messages of hot keys join a broadcast of those keys' kept rows on the map side; all other
+    messages take the shuffle join, whose partitions then hold no hot key."""
+    if hot is None:
+        return cands.join(kept_cols, "customer_id", "left")
+    h = F.broadcast(hot)
+    hot_side = cands.join(h, "customer_id", "left_semi").join(
+        F.broadcast(kept_cols.join(h, "customer_id", "left_semi")), "customer_id", "left")
+    cold_side = cands.join(h, "customer_id", "left_anti").join(kept_cols, "customer_id", "left")
+    return hot_side.unionByName(cold_side)
 
 
 def _same(a: str, b: str) -> Column:
     return F.col(a).eqNullSafe(F.col(b))
 
 
-def decide(cands: DataFrame, kept: DataFrame) -> DataFrame:
+def decide(cands: DataFrame, kept: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Attach the kept customer row to each message and settle every table's reason.
 
     Adds reason columns `<table>__final` (null = loaded) for the six tables.
     """
     k = kept.select("customer_id", F.lit(True).alias("k_exists"),
                     *[F.col(a).alias("k_" + a) for a in CUST_ATTRS])
-    joined = cands.join(k, "customer_id", "left")
+    joined = attach_kept(cands, k, hot)
     exists = F.coalesce(F.col("k_exists"), F.lit(False))
     is_ok = F.col("status") == S.OK
     differs = ~(_same("c_age", "k_age") & _same("c_gender", "k_gender") & _same("c_location", "k_location"))
@@ -216,8 +245,9 @@ def plan_load(parsed: DataFrame, master: DataFrame, opts: LoadOptions, ids: Data
     partition, offset, timestamp and value; `master` holds the customers already stored."""
     stored = stored_customers(master)
     cands = candidates(parsed, opts.keep_keyless)
-    kept = kept_customers(cands, stored, opts.load_ts)
-    decided = decide(cands, kept)
+    stats = key_stats(cands)
+    kept = kept_customers(stats, stored, opts.load_ts)
+    decided = decide(cands, kept, hot_keys(stats, opts.hot_rows))
     return LoadResult(
         decided=decided,
         kept=kept,

@@ -58,3 +58,12 @@ def test_view_counts_agree(spark, case):
     diff = a.join(b, "customer_id", "full").where("c is null or view_rows is null or c != view_rows")
     assert diff.count() == 0
     assert per.count() == len(m["kept"])
+
+
+def test_hot_key_split_changes_nothing(spark, case):
+    # A threshold of 2 candidates makes every repeated customer a hot key, so both join paths run.
+    data_dir, m = case
+    hot = fr.load(spark, data_dir, hot_rows=2)
+    got = {(r["partition"], r["offset"], r["table_name"], r["error_reason"]) for r in hot.errors.collect()}
+    assert got == m["errors"]
+    assert hot.decided.count() == fr.load(spark, data_dir).decided.count()

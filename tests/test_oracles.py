@@ -56,3 +56,10 @@ def test_query_matches_sql(spark, data_root, scale, query, sql):
     got = Counter(tuple(norm(x) for x in r) for r in query(spark, data_dir).collect())
     want = Counter(duck(data_dir, sql))
     assert got == want
+
+
+def test_late_messages_small_chunks(spark, data_root):
+    # Chunks far smaller than a partition exercise the carry between chunks.
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = Counter(tuple(norm(x) for x in r) for r in fr.late_message_report(spark, data_dir, chunk=7).collect())
+    assert got == Counter(duck(data_dir, fr.LATE_MESSAGES_SQL))

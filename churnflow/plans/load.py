@@ -57,10 +57,7 @@ def stored_customers(master: DataFrame) -> DataFrame:
 def candidates(parsed: DataFrame, keep_keyless: bool = False) -> DataFrame:
     """Message-level frame: keys, order, status, payload, and per table its stored values and
     conformance reason (prefix t<i>_). Only projections: no shuffle."""
-    if keep_keyless:
-        rows = parsed.where(F.col("status") != F.lit(S.EMPTY_PAYLOAD))
-    else:
-        rows = parsed
+    rows = parsed
     cols = [*ORDER, "value", "status", F.col("customer_id")]
     cols += conformed_columns(S.CUSTOMERS, "c_")
     cols.append(conform_reason(S.CUSTOMERS).alias("c_reason"))

@@ -111,7 +111,7 @@ class FeedLoader:
             decided = result.decided.persist()
             try:
                 counts = self._write_all(result, batch_id)
-                self._write_counts(parsed, counts, batch_id)
+                self._write_counts(parsed, result, batch_id)
             finally:
                 decided.unpersist()
                 ranges.unpersist()
@@ -139,17 +139,16 @@ class FeedLoader:
             raise RuntimeError(f"batch {batch_id}: tables not written: {names}") from failures[0][1]
         return counts
 
-    def _write_counts(self, parsed: DataFrame, counts: dict, batch_id: int) -> None:
-        """Per-batch counts: messages, parsed messages and rows written per table."""
+    def _write_counts(self, parsed: DataFrame, result, batch_id: int) -> None:
+        """Per-batch counts: messages, parsed and keyed messages, and rows written per table, from
+        the cached batch (no table is read back)."""
+        from ..plans.feed_reports import stream_totals
         spark = self.spark
         agg = parsed.agg(F.count(F.lit(1)).alias("messages"),
                          F.count_if(F.col("status") != S.EMPTY_PAYLOAD).alias("parsed"),
                          F.count_if(F.col("status") == S.OK).alias("keyed")).first()
         rows = [("messages", agg["messages"]), ("parsed", agg["parsed"]), ("keyed", agg["keyed"])]
-        for name in S.WRITTEN_TABLES:
-            t = read_table(spark, self.target, name)
-            n = 0 if t is None else t.where(F.col("batch_id") == batch_id).count()
-            rows.append((name, n))
+        rows += [(r["table_name"], r["rows_written"]) for r in stream_totals(result, self.keep_keyless).collect()]
         df = spark.createDataFrame(rows, "measure string, value bigint")
         write_batch(df, self.target, COUNTS, batch_id)
 

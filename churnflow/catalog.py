@@ -34,3 +34,15 @@ def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core before CPU-heavy per-row work.
+
+    A large input already has far more splits than cores and is returned as it is, so this never
+    adds a shuffle at scale; a table stored as one small file would otherwise be parsed by a single
+    task."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

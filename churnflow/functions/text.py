@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 # Unicode whitespace plus the information separators U+001C..U+001F, the set Python's str.strip() removes.
 _WS = r"[\s\x{1c}-\x{1f}\p{Z}\x{85}]"
-_STRIP_RE = rf"(?U)\A{_WS}+|{_WS}+\z"
+_LEAD_RE = rf"(?U)\A{_WS}+"
+_BLANK_RE = rf"(?U)\A{_WS}*\z"
 
 BOM = "﻿"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove all leading and trailing Unicode whitespace; a byte-order mark is not whitespace."""
-    return F.regexp_replace(c, _STRIP_RE, "")
+    """Remove all leading and trailing Unicode whitespace; a byte-order mark is not whitespace.
+
+    Both ends are anchored matches (the tail one on the reversed text), so the cost is linear in
+    the text and does not rescan inner whitespace runs."""
+    lead = F.regexp_replace(c, _LEAD_RE, "")
+    return F.reverse(F.regexp_replace(F.reverse(lead), _LEAD_RE, ""))
 
 
 def drop_trailing_comma(c: Column) -> Column:
@@ -43,5 +48,5 @@ def repair_utf8(b: Column) -> Column:
 
 
 def is_blank(c: Column) -> Column:
-    """Null, empty or only whitespace."""
-    return c.isNull() | (F.regexp_replace(c, _STRIP_RE, "") == F.lit(""))
+    """Null, empty or only whitespace (stops at the first other character)."""
+    return c.isNull() | c.rlike(_BLANK_RE)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..catalog import stage, table
+from ..catalog import spread, stage, table
 from ..functions.flags import truncate_score
 from ..operators import normalize
 from ..operators.parse import feed, parse_messages
@@ -26,7 +26,7 @@ KEYS = ["partition", "offset"]
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed(table(spark, data_dir, "customer_messages"))
+    return spread(feed(table(spark, data_dir, "customer_messages")))
 
 
 def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,8 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, partition and parse status: messages and distinct customers."""
-    msgs = table(spark, data_dir, "customer_messages").select("topic", "partition", "offset", "timestamp", "value")
+    msgs = spread(table(spark, data_dir, "customer_messages")).select("topic", "partition", "offset", "timestamp",
+                                                                       "value")
     return (parse_messages(msgs, keep=["topic", "partition"]).groupBy("topic", "partition", "status")
             .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("customer_id").alias("customers")))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..catalog import table
+from ..catalog import spread, stage, table
 from ..operators.parse import parse_messages
 from ..sources import landing as L
 from .feed_reports import AS_OF, stream_totals
@@ -20,7 +20,7 @@ LANDING_FOLDER = "/landing/telecom/inbox"
 
 
 def selected(spark: SparkSession, data_dir: str, folder: str = LANDING_FOLDER) -> DataFrame:
-    return L.select_json_files(table(spark, data_dir, "landing_files"), folder)
+    return spread(L.select_json_files(table(spark, data_dir, "landing_files"), folder))
 
 
 def select_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +102,11 @@ def parse_landing(records: DataFrame) -> DataFrame:
 
 
 def landing_load(spark: SparkSession, data_dir: str, load_ts=AS_OF):
+    """The main load over the landing folder as one batch; records are detected and parsed once
+    into a staged table, as the feed is."""
     recs = L.json_autodetect(selected(spark, data_dir))
-    return plan_load(parse_landing(recs), table(spark, data_dir, "customer_master"), LoadOptions(load_ts=load_ts))
+    parsed = stage(spark, parse_landing(recs), "parsed-landing")
+    return plan_load(parsed, table(spark, data_dir, "customer_master"), LoadOptions(load_ts=load_ts))
 
 
 def landing_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:

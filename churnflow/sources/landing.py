@@ -67,9 +67,10 @@ def readable(files: DataFrame) -> DataFrame:
 def lines(files: DataFrame) -> DataFrame:
     """Every line of every readable file, cut at LF, CR or CRLF: path, line_no (1-based), raw.
     A final line break does not open one more line."""
-    parts = F.split(F.col("text"), "\r\n|\r|\n")
-    exploded = readable(files).select("path", "modificationTime", F.posexplode(parts).alias("pos", "raw"),
-                                      F.size(parts).alias("n"))
+    parts = readable(files).select("path", "modificationTime", F.split(F.col("text"), "\r\n|\r|\n").alias("parts"))
+    # The count is taken before the generator: beside it, it would be evaluated once per line.
+    counted = parts.select("path", "modificationTime", "parts", F.size("parts").alias("n"))
+    exploded = counted.select("path", "modificationTime", "n", F.posexplode("parts").alias("pos", "raw"))
     last_empty = (F.col("pos") == F.col("n") - 1) & (F.col("raw") == "")
     return exploded.where(~last_empty).select("path", "modificationTime", (F.col("pos") + 1).alias("line_no"), "raw")
 
@@ -142,16 +143,35 @@ def json_object_record(files: DataFrame) -> DataFrame:
 
 def json_autodetect(files: DataFrame) -> DataFrame:
     """Per file: one array -> its elements, one object -> itself, another single value -> nothing,
-    anything else -> lenient lines. Output: path, modificationTime, position, ok, record_json."""
+    anything else -> lenient lines. Output: path, modificationTime, position, ok, record_json.
+
+    One pass over each file: the file is classified once, turned into an array of units (array
+    elements, the object, or its lines) and exploded; every unit's check is a projection."""
     whole = _whole(files)
-    arrays = array_elements(whole).select("path", "modificationTime", "position", F.lit(True).alias("ok"),
-                                          "record_json")
-    objects = object_records(whole).select("path", "modificationTime", F.lit(1).alias("position"),
-                                           F.lit(True).alias("ok"), "record_json")
-    by_lines = whole.where(~F.col("one_value")).select(*files.columns)
-    lenient = lenient_json_lines(by_lines).select("path", "modificationTime", F.col("line_no").alias("position"),
-                                                  "ok", "record_json")
-    return arrays.unionByName(objects).unionByName(lenient)
+    mode = (F.when(F.col("one_value") & (F.col("kind") == "array"), F.lit("array"))
+            .when(F.col("one_value") & (F.col("kind") == "object"), F.lit("object"))
+            .when(F.col("one_value"), F.lit("scalar")).otherwise(F.lit("lines")))
+    staged = whole.select("path", "modificationTime", "text", "whole", mode.alias("mode"))
+    elements = split_json_array(F.when(F.col("mode") == "array", F.col("whole")))
+    line_parts = F.split(F.col("text"), "\r\n|\r|\n")
+    units = (F.when(F.col("mode") == "array", F.transform(elements, lambda e: e["text"]))
+             .when(F.col("mode") == "object", F.array(F.col("whole")))
+             .when(F.col("mode") == "lines", line_parts)
+             .otherwise(F.array().cast("array<string>")))
+    with_units = staged.select("path", "modificationTime", "mode", units.alias("units"))
+    counted = with_units.select("path", "modificationTime", "mode", "units", F.size("units").alias("n"))
+    ex = counted.select("path", "modificationTime", "mode", "n", F.posexplode("units").alias("pos", "unit"))
+    is_lines = F.col("mode") == "lines"
+    stripped = strip_ws(F.col("unit"))
+    body = F.regexp_replace(stripped, r",\z", "")
+    tail = (F.col("pos") == F.col("n") - 1) & (F.col("unit") == "")
+    keep = ~is_lines | (~tail & ~stripped.isin(*SKIPPED_LINES))
+    rows = ex.where(keep).select("path", "modificationTime", (F.col("pos") + 1).alias("position"), "mode",
+                                 F.when(is_lines, body).otherwise(F.col("unit")).alias("body"))
+    ok = F.when(F.col("mode") == "lines", one_json_value(F.col("body"))).otherwise(F.lit(True))
+    checked = rows.select("path", "modificationTime", "position", "body", ok.alias("ok"))
+    return checked.select("path", "modificationTime", "position", "ok",
+                          F.when(F.col("ok"), F.col("body")).alias("record_json"))
 
 
 def bad_file_status(files: DataFrame) -> DataFrame:

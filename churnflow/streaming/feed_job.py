@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas as S
+from ..catalog import spread
 from ..operators.parse import feed, parse_messages
 from ..plans.load import LoadOptions, id_end, id_ranges, plan_load
 from ..sinks.tables import read_before, read_table, write_batch
@@ -84,7 +85,7 @@ class FeedLoader:
 
     def prepare(self, batch_df: DataFrame) -> DataFrame:
         """Parsed messages of a batch (partition, offset, timestamp, value, status, leaves)."""
-        msgs = feed(batch_df, self.topic).select("partition", "offset", "timestamp", "value")
+        msgs = feed(spread(batch_df), self.topic).select("partition", "offset", "timestamp", "value")
         return parse_messages(msgs)
 
     def process(self, batch_df: DataFrame, batch_id: int) -> dict:
@@ -184,7 +185,7 @@ class LandingLoader(FeedLoader):
     def prepare(self, batch_df: DataFrame) -> DataFrame:
         from ..plans.landing_reports import parse_landing
         from ..sources.landing import json_autodetect, select_json_files
-        return parse_landing(json_autodetect(select_json_files(batch_df, self.folder)))
+        return parse_landing(json_autodetect(spread(select_json_files(batch_df, self.folder))))
 
 
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

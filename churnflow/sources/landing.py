@@ -141,12 +141,14 @@ def json_object_record(files: DataFrame) -> DataFrame:
     return object_records(_whole(files)).select("path", "record_json")
 
 
-def json_autodetect(files: DataFrame) -> DataFrame:
+def json_autodetect(files: DataFrame, balance: bool = False) -> DataFrame:
     """Per file: one array -> its elements, one object -> itself, another single value -> nothing,
     anything else -> lenient lines. Output: path, modificationTime, position, ok, record_json.
 
     One pass over each file: the file is classified once, turned into an array of units (array
-    elements, the object, or its lines) and exploded; every unit's check is a projection."""
+    elements, the object, or its lines) and exploded; every unit's check is a projection.
+    balance: hash-distribute the units before the checks, so that one file far larger than the
+    rest does not leave all of its records to the task that read it."""
     whole = _whole(files)
     mode = (F.when(F.col("one_value") & (F.col("kind") == "array"), F.lit("array"))
             .when(F.col("one_value") & (F.col("kind") == "object"), F.lit("object"))
@@ -161,6 +163,8 @@ def json_autodetect(files: DataFrame) -> DataFrame:
     with_units = staged.select("path", "modificationTime", "mode", units.alias("units"))
     counted = with_units.select("path", "modificationTime", "mode", "units", F.size("units").alias("n"))
     ex = counted.select("path", "modificationTime", "mode", "n", F.posexplode("units").alias("pos", "unit"))
+    if balance:
+        ex = ex.repartition("path", "pos")
     is_lines = F.col("mode") == "lines"
     stripped = strip_ws(F.col("unit"))
     body = F.regexp_replace(stripped, r",\z", "")

@@ -50,13 +50,10 @@ def delete_version(spark: SparkSession, source_root: str, dest_root: str, keys:
                     F.col("a").cast("bigint").alias("rows_left"))
 
 
-def loaded_tables(spark: SparkSession, data_dir: str, persist: bool = False) -> dict[str, DataFrame]:
-    """The six tables as the main load leaves them: customers stored and new, children loaded.
-    persist: keep the joined message frame cached, for writing all six from one computation."""
-    r = load(spark, data_dir)
-    if persist:
-        r.decided.persist()
-        r.kept.persist()
+def loaded_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six tables as the main load leaves them: customers stored and new, children loaded
+    (read from one staged load, so the six tables cost one computation)."""
+    r = load(spark, data_dir, tables=True)
     tabs = {"customers": r.kept.select("customer_id", "age", "gender", "location", "created_at")}
     for n in S.CHILD_NAMES:
         tabs[n] = r.children[n]
@@ -67,13 +64,7 @@ def cascade_delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, store the tables as a first version, then write the version without the
     requested customers and report rows removed and left per table."""
     work = new_work_dir(spark, "cascade")
-    tabs = loaded_tables(spark, data_dir, persist=True)
-    try:
-        write_version(tabs, f"{work}/v1")
-    finally:
-        for df in tabs.values():
-            df.unpersist()
-        spark.catalog.clearCache()
+    write_version(loaded_tables(spark, data_dir), f"{work}/v1")
     keys = requested_keys(table(spark, data_dir, "deletion_requests"))
     return delete_version(spark, f"{work}/v1", f"{work}/v2", keys)
 

@@ -168,12 +168,14 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- the load, as one batch ----------------------------------------------------------------------
 
 def load(spark: SparkSession, data_dir: str, load_ts=AS_OF, keep_keyless: bool = False,
-         hot_rows: int = LoadOptions.hot_rows):
+         hot_rows: int = LoadOptions.hot_rows, tables: bool = False):
     """The main load over the whole feed as one batch. The feed is parsed once into a staged
-    table (catalog.stage); everything after it is lazy."""
+    table (catalog.stage). tables=True also stages the decided messages and the kept customers,
+    for reports that read several of the loaded tables."""
     parsed = stage(spark, parsed_feed(spark, data_dir), "parsed-feed")
+    mat = (lambda df, label: stage(spark, df, label)) if tables else None
     return plan_load(parsed, table(spark, data_dir, "customer_master"),
-                     LoadOptions(load_ts=load_ts, keep_keyless=keep_keyless, hot_rows=hot_rows))
+                     LoadOptions(load_ts=load_ts, keep_keyless=keep_keyless, hot_rows=hot_rows), materialize=mat)
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +245,7 @@ def stream_totals(result, keep_keyless: bool = False) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: candidates, loaded, rejected and unaccounted (only repeats, for customers)."""
-    r = load(spark, data_dir)
+    r = load(spark, data_dir, tables=True)
     d = r.decided.where(F.col("status") == S.OK)
     aggs = [F.count(F.lit(1)).alias("candidates"),
             F.count_if(F.col("customers__final").isNotNull()).alias("customers_rejected")]
@@ -266,7 +268,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns the jobs never supply: the text every added row holds and how many rows got it."""
-    r = load(spark, data_dir)
+    r = load(spark, data_dir, tables=True)
     totals = stream_totals(r)
     ts = AS_OF.strftime("%Y-%m-%d %H:%M:%S")
     day = AS_OF.strftime("%Y-%m-%d")
@@ -279,7 +281,7 @@ def column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct churn-view rows with their multiplicity."""
-    r = load(spark, data_dir)
+    r = load(spark, data_dir, tables=True)
     return churn_view_counted(r.kept, r.children)
 
 
@@ -290,7 +292,7 @@ def churned_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_rows_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, child row counts and the number of view rows they produce."""
-    r = load(spark, data_dir)
+    r = load(spark, data_dir, tables=True)
     return _view_rows(r.kept, r.children)
 
 

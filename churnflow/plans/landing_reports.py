@@ -106,7 +106,8 @@ def landing_load(spark: SparkSession, data_dir: str, load_ts=AS_OF):
     into a staged table, as the feed is."""
     recs = L.json_autodetect(selected(spark, data_dir), balance=True)
     parsed = stage(spark, parse_landing(recs), "parsed-landing")
-    return plan_load(parsed, table(spark, data_dir, "customer_master"), LoadOptions(load_ts=load_ts))
+    return plan_load(parsed, table(spark, data_dir, "customer_master"), LoadOptions(load_ts=load_ts),
+                     materialize=lambda df, label: stage(spark, df, label))
 
 
 def landing_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -237,14 +237,23 @@ class LoadResult:
     errors: DataFrame           # quarantine rows
 
 
-def plan_load(parsed: DataFrame, master: DataFrame, opts: LoadOptions, ids: DataFrame | None = None) -> LoadResult:
-    """Lazy frames of one load. `parsed` comes from parse_messages over feed messages and must carry
-    partition, offset, timestamp and value; `master` holds the customers already stored."""
+def plan_load(parsed: DataFrame, master: DataFrame, opts: LoadOptions, ids: DataFrame | None = None,
+              materialize=None) -> LoadResult:
+    """Frames of one load. `parsed` comes from parse_messages over feed messages and must carry
+    partition, offset, timestamp and value; `master` holds the customers already stored.
+
+    materialize: optional (frame, label) -> frame applied to the kept customers and the decided
+    messages, for callers that read several tables of the same load (each table is then a scan
+    of the materialised frame instead of a recomputation of the joins)."""
     stored = stored_customers(master)
     cands = candidates(parsed, opts.keep_keyless)
     stats = key_stats(cands)
     kept = kept_customers(stats, stored, opts.load_ts)
+    if materialize is not None:
+        kept = materialize(kept, "kept-customers")
     decided = decide(cands, kept, hot_keys(stats, opts.hot_rows))
+    if materialize is not None:
+        decided = materialize(decided, "decided-messages")
     return LoadResult(
         decided=decided,
         kept=kept,

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..catalog import stage
 from . import feed_reports as fr
 
 NUMERIC = ["age", "tenure_months", "monthly_charges", "total_call_minutes", "data_usage_gb",
@@ -73,6 +74,6 @@ def holdout_auc(view: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> f
 
 def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the churn view of the loaded feed and score every customer in it."""
-    view = fr.churn_analysis(spark, data_dir).persist()
+    view = stage(spark, fr.churn_analysis(spark, data_dir), "churn-view")
     model = train(view)
     return score_customers(model, view)

@@ -77,17 +77,19 @@ def key_stats(cands: DataFrame) -> DataFrame:
                                          F.count(F.lit(1)).alias("n"))
 
 
-def winners(stats: DataFrame, stored: DataFrame, load_ts) -> DataFrame:
-    """New customers: per key not stored, the earliest conforming candidate."""
-    fresh = stats.where(F.col("w").isNotNull()).join(stored.select("customer_id"), "customer_id", "left_anti")
+def winners(stats: DataFrame, stored_hit: DataFrame, load_ts) -> DataFrame:
+    """New customers: per key of the batch not stored, the earliest conforming candidate.
+    stored_hit: stored customers whose key occurs in the batch."""
+    fresh = stats.where(F.col("w").isNotNull()).join(stored_hit.select("customer_id"), "customer_id", "left_anti")
     return fresh.select("customer_id", *[F.col("w." + "c_" + a).alias(a) for a in CUST_ATTRS],
                         F.lit(True).alias("is_new"),
                         F.lit(load_ts).cast("timestamp_ntz").alias("created_at"))
 
 
-def kept_customers(stats: DataFrame, stored: DataFrame, load_ts) -> DataFrame:
-    """The customers table after the load: stored rows plus the new winners, one row per key."""
-    return stored.unionByName(winners(stats, stored, load_ts))
+def stored_in_batch(stats: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored customers whose key occurs in the batch: a semi-join whose small side is the
+    batch's keys, so the stored table is scanned, not shuffled, when the batch is small."""
+    return stored.join(stats.select("customer_id"), "customer_id", "left_semi")
 
 
 def hot_keys(stats: DataFrame, hot_rows: int) -> DataFrame:
@@ -152,11 +154,6 @@ def child_rows(decided: DataFrame, table: S.TableSpec, opts: LoadOptions, ids: D
     return out.select(*cols)
 
 
-def new_customers(decided: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows the customers table gains (the winners), as stored."""
-    return kept.where(F.col("is_new")).select("customer_id", *CUST_ATTRS, "created_at")
-
-
 def default_columns(table: S.TableSpec, load_ts) -> list[Column]:
     out = []
     for col, kind in table.defaults:
@@ -242,22 +239,25 @@ def plan_load(parsed: DataFrame, master: DataFrame, opts: LoadOptions, ids: Data
     """Frames of one load. `parsed` comes from parse_messages over feed messages and must carry
     partition, offset, timestamp and value; `master` holds the customers already stored.
 
-    materialize: optional (frame, label) -> frame applied to the kept customers and the decided
+    materialize: optional (frame, label) -> frame applied to the new customers and the decided
     messages, for callers that read several tables of the same load (each table is then a scan
     of the materialised frame instead of a recomputation of the joins)."""
     stored = stored_customers(master)
     cands = candidates(parsed, opts.keep_keyless)
     stats = key_stats(cands)
-    kept = kept_customers(stats, stored, opts.load_ts)
+    hit = stored_in_batch(stats, stored)
+    new = winners(stats, hit, opts.load_ts)
     if materialize is not None:
-        kept = materialize(kept, "kept-customers")
-    decided = decide(cands, kept, hot_keys(stats, opts.hot_rows))
+        new = materialize(new, "new-customers")
+    # Only the kept rows of keys in this batch take part in the decisions.
+    decided = decide(cands, hit.unionByName(new), hot_keys(stats, opts.hot_rows))
+    kept = stored.unionByName(new)
     if materialize is not None:
         decided = materialize(decided, "decided-messages")
     return LoadResult(
         decided=decided,
         kept=kept,
-        customers=new_customers(decided, kept),
+        customers=new.select("customer_id", *CUST_ATTRS, "created_at"),
         children={t.name: child_rows(decided, t, opts, ids) for t in S.CHILD_TABLES},
         errors=errors(decided, opts, ids),
     )

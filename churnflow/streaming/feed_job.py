@@ -90,8 +90,6 @@ class FeedLoader:
 
     def process(self, batch_df: DataFrame, batch_id: int) -> dict:
         spark = self.spark
-        if batch_df.isEmpty():
-            return {}
         parsed = self.prepare(batch_df).persist()
         if parsed.isEmpty():
             parsed.unpersist()
@@ -154,10 +152,15 @@ class FeedLoader:
         write_batch(df, self.target, COUNTS, batch_id)
 
 
-def start(source: DataFrame, loader: FeedLoader, checkpoint: str, trigger: dict | None = None,
+# The main job starts a batch every 10 seconds; the sibling job runs as soon as the previous batch ends.
+MAIN_TRIGGER = {"processingTime": "10 seconds"}
+ASAP = None
+
+
+def start(source: DataFrame, loader: FeedLoader, checkpoint: str, trigger: dict | None = MAIN_TRIGGER,
           query_name: str | None = None) -> StreamingQuery:
-    """Start the stream. trigger: e.g. {"processingTime": "10 seconds"} (main job),
-    {"availableNow": True} (backfill), None (as soon as possible)."""
+    """Start the stream. trigger: MAIN_TRIGGER (every 10 seconds), {"availableNow": True}
+    (process what is there, then stop: backfills and replays) or ASAP (None)."""
     writer = source.writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)

@@ -166,3 +166,18 @@ def test_view_multiplies_repeated_children(spark):
     assert len(counted) == 2  # the usage minutes differ; everything else repeats
     per = view_rows_per_customer(r.kept, r.children).collect()
     assert per[0]["view_rows"] == 32 and per[0]["usage_data"] == 2
+
+
+def test_cascade_delete_twice_removes_nothing_more(spark, data_root):
+    from churnflow.catalog import new_work_dir, table
+    data_dir = os.path.join(data_root, "sf0.01")
+    work = new_work_dir(spark, "cascade-test")
+    dl.write_version(dl.loaded_tables(spark, data_dir), f"{work}/v1")
+    keys = dl.requested_keys(table(spark, data_dir, "deletion_requests"))
+    first = {r["table_name"]: r for r in dl.delete_version(spark, f"{work}/v1", f"{work}/v2", keys).collect()}
+    second = {r["table_name"]: r for r in dl.delete_version(spark, f"{work}/v2", f"{work}/v3", keys).collect()}
+    assert all(r["rows_removed"] == 0 for r in second.values())
+    assert {t: r["rows_left"] for t, r in second.items()} == {t: r["rows_left"] for t, r in first.items()}
+    # the version read is left as it was
+    assert spark.read.parquet(f"{work}/v1/customers").count() == first["customers"]["rows_left"] + \
+        first["customers"]["rows_removed"]

@@ -33,7 +33,7 @@ def lenient_clean(c: Column) -> Column:
 
 
 def decode_utf8(b: Column) -> Column:
-    """Binary payload as text. Invalid bytes are kept as they are; see utf8_or_null / repair_utf8."""
+    """Binary payload as text. Invalid bytes are kept as they are; see is_utf8 and repair_utf8."""
     return b.cast("string")
 
 

@@ -1,11 +1,9 @@
-import datetime as dt
 import json
 import math
 import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from churnflow import schemas as S
 from churnflow.plans import feed_reports as fr

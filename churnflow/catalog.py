@@ -13,8 +13,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables (spark.checkpoint.dir)."""
-    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None)
+    value = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+             or spark.conf.get("spark.checkpoint.dir", None)
+             or spark.sparkContext.getCheckpointDir())
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for checkpoints and targets")
     return value.rstrip("/")

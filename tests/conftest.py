@@ -22,8 +22,8 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     s = builder.getOrCreate()
-    if not s.sparkContext.getConf().get("spark.checkpoint.dir", None) and not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="churnflow-tests-"))
+    if not (s.sparkContext.getConf().get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-tests-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

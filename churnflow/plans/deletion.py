@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..catalog import new_work_dir, table
 from ..operators.constraints import cascade_delete
+from ..sinks.tables import run_concurrently
 from .feed_reports import load
 
 TABLES = [t.name for t in S.TABLES]
@@ -24,8 +25,11 @@ def requested_keys(requests: DataFrame) -> DataFrame:
 
 
 def write_version(tables: dict[str, DataFrame], root: str) -> None:
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root}/{name}")
+    """Write every table of a version under `root` (a new folder; existing data is never replaced)."""
+    failures = run_concurrently({name: (lambda df=df, name=name: df.write.mode("errorifexists")
+                                        .parquet(f"{root}/{name}")) for name, df in tables.items()})
+    if failures:
+        raise RuntimeError(f"version {root} incomplete: {', '.join(failures)}") from next(iter(failures.values()))
 
 
 def read_version(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -22,7 +22,7 @@ from .. import schemas as S
 from ..catalog import spread
 from ..operators.parse import feed, parse_messages
 from ..plans.load import LoadOptions, id_end, id_ranges, plan_load
-from ..sinks.tables import read_before, read_table, write_batch
+from ..sinks.tables import read_before, read_table, run_concurrently, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -119,24 +119,20 @@ class FeedLoader:
             parsed.unpersist()
 
     def _write_all(self, result, batch_id: int) -> dict:
-        """Customers first, then every child and the quarantine; a failing table does not stop the
-        rest, and the batch fails afterwards so that the stream retries it."""
-        order = [("customers", result.customers)] + [(n, result.children[n]) for n in S.CHILD_NAMES] \
-            + [(S.ERRORS_TABLE, result.errors)]
-        failures, counts = [], {}
-        for name, df in order:
-            try:
-                self.sink(df, self.target, name, batch_id)
-                counts[name] = None
-            except Exception as e:
-                if name == "customers":
-                    raise
-                log.error("batch %s: writing %s failed: %s", batch_id, name, e)
-                failures.append((name, e))
+        """Customers first; then the five children and the quarantine as concurrent jobs. A failing
+        table does not stop the rest, and the batch fails afterwards so that the stream retries it
+        (each table's batch folder is overwritten, so the retry repeats nothing)."""
+        self.sink(result.customers, self.target, "customers", batch_id)
+        later = {n: result.children[n] for n in S.CHILD_NAMES}
+        later[S.ERRORS_TABLE] = result.errors
+        failures = run_concurrently({name: (lambda df=df, name=name: self.sink(df, self.target, name, batch_id))
+                                     for name, df in later.items()})
+        for name, e in failures.items():
+            log.error("batch %s: writing %s failed: %s", batch_id, name, e)
         if failures:
-            names = ", ".join(n for n, _ in failures)
-            raise RuntimeError(f"batch {batch_id}: tables not written: {names}") from failures[0][1]
-        return counts
+            names = ", ".join(failures)
+            raise RuntimeError(f"batch {batch_id}: tables not written: {names}") from next(iter(failures.values()))
+        return {}
 
     def _write_counts(self, parsed: DataFrame, result, batch_id: int) -> None:
         """Per-batch counts: messages, parsed and keyed messages, and rows written per table, from

@@ -44,7 +44,7 @@ def conformed_columns(table: S.TableSpec, prefix: str = "") -> list:
 
 
 def conform_reason(table: S.TableSpec):
-    """out_of_range, then too_long, then null, judged on the raw leaves."""
+    """out_of_range, then too_long, then null, checked on the raw leaves."""
     return row_reason(table.columns, lambda c: F.col(c.leaf))
 
 

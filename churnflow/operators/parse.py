@@ -21,6 +21,13 @@ _CORRUPT = "_corrupt_record"
 JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 _TYPED = T.StructType(list(S.RECORD_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
+# Double leaves read as text: a JSON number NaN or Infinity comes out quoted ("NaN"), a JSON string
+# "NaN" unquoted. Spark's double parse accepts both, but only the number is a number.
+_DOUBLE_TEXT = T.StructType([
+    T.StructField(name, T.StructType([T.StructField(n, T.StringType()) for n, t in leaves
+                                      if isinstance(t, T.DoubleType)]))
+    for name, leaves in S.RECORD_STRUCTS if any(isinstance(t, T.DoubleType) for _, t in leaves)])
+
 _TEXTUAL = T.StructType([T.StructField(f.name, T.StringType()) for f in S.RECORD_SCHEMA.fields]
                         + [T.StructField(_CORRUPT, T.StringType())])
 
@@ -30,6 +37,17 @@ def leaf_of(d: Column, leaf: str) -> Column:
     return d[leaf] if struct is None else d[struct][leaf]
 
 
+def number_leaf(d: Column, text: Column, leaf: str) -> Column:
+    """A double leaf, null when it was a JSON string such as "NaN" or "Infinity" rather than a number.
+    The second parse runs only for rows whose value is NaN or infinite."""
+    struct, _ = S.LEAVES[leaf]
+    v = d[struct][leaf]
+    special = F.isnan(v) | (v == F.lit(float("inf"))) | (v == F.lit(float("-inf")))
+    as_text = F.from_json(text, _DOUBLE_TEXT, JSON_OPTIONS)[struct][leaf]
+    return F.when(special & ~F.coalesce(as_text.startswith('"'), F.lit(False)), F.lit(None).cast("double")) \
+        .otherwise(v)
+
+
 def classify(value: Column, text: Column, d: Column) -> Column:
     """Parse status of one payload: empty_payload, malformed_json, missing_key or ok."""
     starts_object = text.rlike(r"\A[ \t\n\r]*\{")
@@ -55,7 +73,10 @@ def parse_messages(frame: DataFrame, keep: list[str] | None = None, value_col: s
     value = F.col(value_col)
     parsed = frame.select(*keep, value, F.from_json(value.cast("string"), _TYPED, JSON_OPTIONS).alias("_d"))
     d = F.col("_d")
-    fields = [classify(value, value.cast("string"), d).alias("status")] + [leaf_of(d, n).alias(n) for n in S.LEAF_NAMES]
+    text = value.cast("string")
+    fields = [classify(value, text, d).alias("status")]
+    fields += [(number_leaf(d, text, n) if isinstance(S.LEAVES[n][1], T.DoubleType) else leaf_of(d, n)).alias(n)
+               for n in S.LEAF_NAMES]
     generated = parsed.select(*keep, value, F.inline(F.array(F.struct(*fields))))
     usable = F.col("status").isin(S.OK, S.MISSING_KEY)
     leaves = [F.when(usable, F.col(n)).alias(n) for n in S.LEAF_NAMES]

@@ -104,7 +104,7 @@ def parse_landing(records: DataFrame) -> DataFrame:
 def landing_load(spark: SparkSession, data_dir: str, load_ts=AS_OF):
     """The main load over the landing folder as one batch; records are detected and parsed once
     into a staged table, as the feed is."""
-    recs = L.json_autodetect(selected(spark, data_dir), balance=True)
+    recs = L.json_autodetect(selected(spark, data_dir), balance_bytes=L.BALANCE_BYTES)
     parsed = stage(spark, parse_landing(recs), "parsed-landing")
     return plan_load(parsed, table(spark, data_dir, "customer_master"), LoadOptions(load_ts=load_ts),
                      materialize=lambda df, label: stage(spark, df, label))

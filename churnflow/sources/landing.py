@@ -25,6 +25,8 @@ _SENTINEL_JSON = '"\\u0000\\u0001churnflow-end\\u0001\\u0000"'
 _SENTINEL = "\u0000\u0001churnflow-end\u0001\u0000"
 
 EMPTY, NOT_UTF8, OK = "empty", "not_utf8", "ok"
+# Files at least this large have their records spread over the cluster before per-record work.
+BALANCE_BYTES = 64 << 20
 SKIPPED_LINES = ["", "[", "]", ","]
 
 
@@ -141,30 +143,33 @@ def json_object_record(files: DataFrame) -> DataFrame:
     return object_records(_whole(files)).select("path", "record_json")
 
 
-def json_autodetect(files: DataFrame, balance: bool = False) -> DataFrame:
+def json_autodetect(files: DataFrame, balance_bytes: int | None = None) -> DataFrame:
     """Per file: one array -> its elements, one object -> itself, another single value -> nothing,
     anything else -> lenient lines. Output: path, modificationTime, position, ok, record_json.
 
     One pass over each file: the file is classified once, turned into an array of units (array
     elements, the object, or its lines) and exploded; every unit's check is a projection.
-    balance: hash-distribute the units before the checks, so that one file far larger than the
-    rest does not leave all of its records to the task that read it."""
+    balance_bytes: files at least this large have their units hash-distributed before the checks,
+    so that one file far larger than the rest does not leave all of its records to the task that
+    read it; smaller files are checked where they were read (no shuffle)."""
     whole = _whole(files)
     mode = (F.when(F.col("one_value") & (F.col("kind") == "array"), F.lit("array"))
             .when(F.col("one_value") & (F.col("kind") == "object"), F.lit("object"))
             .when(F.col("one_value"), F.lit("scalar")).otherwise(F.lit("lines")))
-    staged = whole.select("path", "modificationTime", "text", "whole", mode.alias("mode"))
+    staged = whole.select("path", "modificationTime", "length", "text", "whole", mode.alias("mode"))
     elements = split_json_array(F.when(F.col("mode") == "array", F.col("whole")))
     line_parts = F.split(F.col("text"), "\r\n|\r|\n")
     units = (F.when(F.col("mode") == "array", F.transform(elements, lambda e: e["text"]))
              .when(F.col("mode") == "object", F.array(F.col("whole")))
              .when(F.col("mode") == "lines", line_parts)
              .otherwise(F.array().cast("array<string>")))
-    with_units = staged.select("path", "modificationTime", "mode", units.alias("units"))
-    counted = with_units.select("path", "modificationTime", "mode", "units", F.size("units").alias("n"))
-    ex = counted.select("path", "modificationTime", "mode", "n", F.posexplode("units").alias("pos", "unit"))
-    if balance:
-        ex = ex.repartition("path", "pos")
+    with_units = staged.select("path", "modificationTime", "length", "mode", units.alias("units"))
+    counted = with_units.select("path", "modificationTime", "length", "mode", "units", F.size("units").alias("n"))
+    ex = counted.select("path", "modificationTime", "length", "mode", "n",
+                        F.posexplode("units").alias("pos", "unit"))
+    if balance_bytes is not None:
+        big = F.coalesce(F.col("length"), F.lit(0)) >= F.lit(int(balance_bytes))
+        ex = ex.where(big).repartition("path", "pos").unionByName(ex.where(~big))
     is_lines = F.col("mode") == "lines"
     stripped = strip_ws(F.col("unit"))
     body = F.regexp_replace(stripped, r",\z", "")

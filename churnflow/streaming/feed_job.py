@@ -183,8 +183,9 @@ class LandingLoader(FeedLoader):
 
     def prepare(self, batch_df: DataFrame) -> DataFrame:
         from ..plans.landing_reports import parse_landing
-        from ..sources.landing import json_autodetect, select_json_files
-        return parse_landing(json_autodetect(spread(select_json_files(batch_df, self.folder)), balance=True))
+        from ..sources.landing import BALANCE_BYTES, json_autodetect, select_json_files
+        files = spread(select_json_files(batch_df, self.folder))
+        return parse_landing(json_autodetect(files, balance_bytes=BALANCE_BYTES))
 
 
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
 """Churn propensity: a logistic regression over the churn view's features.
 
-The view is used in its counted form (distinct rows with copies) and copies is the training
-weight, so the k^5 multiplication is never materialised. Each customer's score is the
-copies-weighted mean of the predicted churn probability over its view rows.
+The view is used in its counted form (distinct rows with copies), so the k^5 multiplication is
+never materialised. Every customer carries a total training weight of 1, shared among its
+distinct view rows in proportion to their copies: the multiplication is a join artifact, and a
+customer with many repeated child rows must not outweigh the rest. Each customer's score is the
+same weighted mean of the predicted churn probability over its view rows.
 """
 
 from __future__ import annotations
@@ -25,8 +27,12 @@ CATEGORIES = ["gender", "plan_type", "device_type"]
 
 
 def features(view: DataFrame) -> DataFrame:
-    """Numeric features as doubles, flags as 0/1, text categories trimmed and lower-cased."""
-    cols = [F.col("customer_id"), F.col("copies").cast("double").alias("weight"),
+    """Numeric features as doubles, flags as 0/1, text categories trimmed and lower-cased, and the
+    row's share of its customer's copies as weight."""
+    totals = view.groupBy("customer_id").agg(F.sum("copies").alias("_total"))
+    view = view.join(totals, "customer_id")
+    share = (F.col("copies").cast("double") / F.col("_total").cast("double"))
+    cols = [F.col("customer_id"), share.alias("weight"),
             F.col("churn").cast("double").alias("label")]
     cols += [F.col(c).cast("double").alias(c) for c in NUMERIC]
     cols += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FLAGS]
@@ -55,11 +61,12 @@ def train(view: DataFrame, reg: float = 0.01) -> PipelineModel:
 def score_customers(model: PipelineModel, view: DataFrame) -> DataFrame:
     """customer_id, churn_score (weighted mean probability), view_rows and churned_share."""
     scored = model.transform(features(view)).withColumn("p", vector_to_array("probability")[1])
-    return scored.groupBy("customer_id").agg(
+    rows = view.groupBy("customer_id").agg(F.sum("copies").alias("view_rows"))
+    per = scored.groupBy("customer_id").agg(
         (F.sum(F.col("p") * F.col("weight")) / F.sum("weight")).alias("churn_score"),
-        F.sum("weight").cast("decimal(38,0)").alias("view_rows"),
         (F.sum(F.col("label") * F.col("weight")) / F.sum(F.when(F.col("label").isNotNull(), F.col("weight"))))
         .alias("churned_share"))
+    return per.join(rows, "customer_id").select("customer_id", "churn_score", "view_rows", "churned_share")
 
 
 def holdout_auc(view: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> float:

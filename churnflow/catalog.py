@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table `name` from a folder of `<name>.parquet` files."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

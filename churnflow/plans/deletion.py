@@ -20,6 +20,7 @@ TABLES = [t.name for t in S.TABLES]
 
 
 def requested_keys(requests: DataFrame) -> DataFrame:
+    """Distinct non-null customer ids named by deletion requests."""
     return requests.select(F.col("customer_id").cast("int").alias("customer_id")).where(
         F.col("customer_id").isNotNull()).distinct()
 
@@ -33,6 +34,7 @@ def write_version(tables: dict[str, DataFrame], root: str) -> None:
 
 
 def read_version(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The six tables of one stored version."""
     return {name: spark.read.parquet(f"{root}/{name}") for name in TABLES}
 
 

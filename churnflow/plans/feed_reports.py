@@ -26,6 +26,7 @@ KEYS = ["partition", "offset"]
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of the feed topic, spread over the cores when the input is small."""
     return spread(feed(table(spark, data_dir, "customer_messages")))
 
 
@@ -35,6 +36,7 @@ def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed feed messages with status ok."""
     return parsed_feed(spark, data_dir).where(F.col("status") == S.OK)
 
 
@@ -61,6 +63,7 @@ def flatten_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (customer_id, age, gender, location) of the keyed messages."""
     return normalize.customers_rows(keyed(spark, data_dir))
 
 

@@ -20,46 +20,57 @@ LANDING_FOLDER = "/landing/telecom/inbox"
 
 
 def selected(spark: SparkSession, data_dir: str, folder: str = LANDING_FOLDER) -> DataFrame:
+    """Landing-folder files the loaders read, spread over the cores."""
     return spread(L.select_json_files(table(spark, data_dir, "landing_files"), folder))
 
 
 def select_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files directly in the landing folder whose name ends in .json in any case: path, file_name."""
     return selected(spark, data_dir).select("path", "file_name")
 
 
 def bad_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every selected file with its byte length and status: empty, not_utf8 or ok."""
     return L.bad_file_status(selected(spark, data_dir))
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the readable files: stripped of surrounding whitespace, and also of one final comma."""
     return L.clean_lines(selected(spark, data_dir))
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned non-blank lines of the readable files, with their 1-based line numbers."""
     return L.raw_lines(selected(spark, data_dir)).select("path", "line_no", "line")
 
 
 def json_array_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elements of files that are exactly one JSON array: position, kind and the element text."""
     return L.json_array_records(selected(spark, data_dir))
 
 
 def json_object_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that are exactly one JSON object, with that object as text."""
     return L.json_object_record(selected(spark, data_dir))
 
 
 def lenient_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable file read line by line, forgiving brackets and trailing commas: ok and record per line."""
     return L.lenient_json_lines(selected(spark, data_dir)).select("path", "line_no", "ok", "record_json")
 
 
 def json_autodetect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of every selected file by its layout (array, object or lines), with sent or failed status."""
     return L.json_autodetect(selected(spark, data_dir)).select("path", "position", "ok", "record_json")
 
 
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sent and failed records per file for the auto-detect and the raw-lines loaders."""
     return L.file_load_report(selected(spark, data_dir))
 
 
 def run_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run totals per loader mode: files, sent, failed and the exit code (1 when any record failed)."""
     return L.run_load_report(file_load_report(spark, data_dir), spark)
 
 
@@ -94,6 +105,7 @@ def landing_messages(records: DataFrame) -> DataFrame:
 
 
 def parse_landing(records: DataFrame) -> DataFrame:
+    """Landing records parsed like feed messages; lines the auto-detect failed become malformed_json."""
     parsed = parse_messages(landing_messages(records))
     bad = F.col("failed_line")
     cols = [F.when(bad, F.lit(S.MALFORMED_JSON)).otherwise(F.col("status")).alias("status")]

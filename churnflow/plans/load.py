@@ -93,6 +93,7 @@ def stored_in_batch(stats: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def hot_keys(stats: DataFrame, hot_rows: int) -> DataFrame:
+    """Customer ids with at least hot_rows candidates in the load."""
     return stats.where(F.col("n") >= F.lit(int(hot_rows))).select("customer_id")
 
 
@@ -136,6 +137,7 @@ def decide(cands: DataFrame, kept: DataFrame, hot: DataFrame | None = None) -> D
 
 
 def yields_children(keep_keyless: bool) -> Column:
+    """Messages that give child rows: ok ones, and in keyless mode every message with a payload."""
     if keep_keyless:
         return F.col("status") != F.lit(S.EMPTY_PAYLOAD)
     return F.col("status") == F.lit(S.OK)
@@ -155,6 +157,7 @@ def child_rows(decided: DataFrame, table: S.TableSpec, opts: LoadOptions, ids: D
 
 
 def default_columns(table: S.TableSpec, load_ts) -> list[Column]:
+    """Columns the messages never supply: the load time, its date, or a null date."""
     out = []
     for col, kind in table.defaults:
         if kind == "load_ts":
@@ -212,11 +215,13 @@ def id_end(ranges: DataFrame, id_base: int) -> int:
 
 
 def row_id(table_name: str) -> Column:
+    """Surrogate id of a child row from its message's place in the batch's id ranges."""
     slot = S.TABLE_SLOT[table_name]
     return F.col("first_id") + (F.col("offset") - F.col("min_offset")) * S.ID_SLOTS + F.lit(slot)
 
 
 def error_row_id() -> Column:
+    """Surrogate id of a quarantine row: the slot of its table inside the message's id range."""
     slot = F.coalesce(F.element_at(F.create_map(*[x for n, i in S.TABLE_SLOT.items()
                                                    for x in (F.lit(n), F.lit(i))]), F.col("table_name")),
                       F.lit(S.TABLE_SLOT[S.ERRORS_TABLE]))

@@ -136,10 +136,12 @@ def object_records(whole: DataFrame) -> DataFrame:
 
 
 def json_array_records(files: DataFrame) -> DataFrame:
+    """Elements of files that are exactly one JSON array: path, position, kind, record_json."""
     return array_elements(_whole(files)).select("path", "position", "kind", "record_json")
 
 
 def json_object_record(files: DataFrame) -> DataFrame:
+    """Files that are exactly one JSON object: path, record_json."""
     return object_records(_whole(files)).select("path", "record_json")
 
 
@@ -184,6 +186,7 @@ def json_autodetect(files: DataFrame, balance_bytes: int | None = None) -> DataF
 
 
 def bad_file_status(files: DataFrame) -> DataFrame:
+    """path, length and status (empty, not_utf8 or ok) of every file."""
     return file_status(files).select("path", "length", "status")
 
 

@@ -106,13 +106,19 @@ class FeedLoader:
             else:
                 load_ts = entry["load_ts"]
             opts = LoadOptions(load_ts=load_ts, batch_id=batch_id, keep_keyless=self.keep_keyless)
-            result = plan_load(parsed, self.stored_customers(batch_id), opts, ids=ranges)
-            decided = result.decided.persist()
+            cached = []
+
+            def keep(df, label):
+                cached.append(df.persist())
+                return cached[-1]
+
+            result = plan_load(parsed, self.stored_customers(batch_id), opts, ids=ranges, materialize=keep)
             try:
                 counts = self._write_all(result, batch_id)
                 self._write_counts(parsed, result, batch_id)
             finally:
-                decided.unpersist()
+                for df in cached:
+                    df.unpersist()
                 ranges.unpersist()
             return counts
         finally:

@@ -202,3 +202,15 @@ def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(folder)
+
+
+def listing_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landing files recorded as rows (Parquet files in the binaryFile frame, e.g. written by the
+    process that receives them) read as a stream. Unlike a stream over the landing folder itself,
+    file names starting with _ or . stay visible, because they are data here, not listed names."""
+    from .. import schemas as _S
+    reader = spark.readStream.schema(_S.FILE_FRAME_SCHEMA).option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(folder)

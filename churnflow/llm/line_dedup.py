@@ -15,7 +15,7 @@ from churnflow.llm.components import components
 
 MAX_EDITS = 2
 MIN_CHARS = 20  # shorter lines repeat only if they are equal: two edits would turn one word into another
-SENT = 2_000_000  # line digests that may be sent to all tasks (32 MB); more are joined by a shuffle
+SENT = 2_000_000  # 64-bit values that may be sent to all tasks (32 MB); more are joined by a shuffle
 
 
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -24,23 +24,23 @@ def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .where(F.trim("line") != "").withColumn("digest", F.xxhash64("line", F.length("line"))))
 
 
-def segment_keys(line: Column, edits: int) -> tuple[list[Column], list[Column]]:
-    """Keys of a line's own segments, and of the substrings that may equal a segment of a line that is as long or
-    up to `edits` characters shorter. A key holds the length of the segmented line and the segment's number."""
+def segment_keys(line: Column, edits: int) -> tuple[list[Column], int]:
+    """Keys of the substrings of a line that may equal a segment of a line as long or up to `edits` characters
+    shorter; the line's own segments come first, and their number is given. A key holds the length of the
+    segmented line and the segment's number."""
     size, parts = F.length(line), edits + 1
-    own, probes = [], []
+    own, others = [], []
     for shorter in range(parts):
         length = size - shorter
         for n in range(parts):
             begin = F.floor(length * n / parts).cast("int")
             width = F.floor(length * (n + 1) / parts).cast("int") - begin
-            key = lambda shift: F.xxhash64(length, F.lit(n), F.substr(line, begin + F.lit(shift + 1), width))
-            if not shorter:
-                own.append(key(0))
             # Edits before the segment move it by at most n places; those after it leave at most edits - n.
             low, high = max(-n, shorter - (edits - n)), min(n, shorter + (edits - n))
-            probes += [key(shift) for shift in range(low, high + 1)]
-    return own, probes
+            for shift in range(low, high + 1):
+                key = F.xxhash64(length, F.lit(n), F.substr(line, begin + F.lit(shift + 1), width))
+                (others if shorter or shift else own).append(key)
+    return own + others, len(own)
 
 
 def edit_distance(a: Column, b: Column, edits: int) -> Column:
@@ -50,36 +50,41 @@ def edit_distance(a: Column, b: Column, edits: int) -> Column:
     row (column - edits + k), and words hold where values rise or fall from one row to the next."""
     width = 2 * edits + 1
     full = (1 << width) - 1
-    left, right = F.split(a, ""), F.split(b, "")
-    offset = F.length(a) - F.length(b)  # the last cell lies on this diagonal
     let = lambda value, use: F.transform(F.array(value), use)[0]
-    bits = lambda x, y: x.bitwiseOR(y)
-
-    def step(s: Column, j: Column) -> Column:
-        rise, fall = bits(F.shiftright(s["rise"], 1), F.lit(1 << (width - 1))), F.shiftright(s["fall"], 1)
-        equal = F.lit(0).cast("long")
-        for k in range(width):
-            same = F.get(s["left"], j + F.lit(k - edits)) == F.get(s["right"], j)
-            equal = equal + F.when(same, F.lit(1 << k).cast("long")).otherwise(F.lit(0).cast("long"))
-
-        def after(kept: Column) -> Column:  # kept: cells equal to the one before them on their diagonal
-            level_up = bits(fall, F.bitwise_not(bits(kept, rise))).bitwiseAND(F.lit(full))
-            level_down = kept.bitwiseAND(rise)
-            up = F.shiftleft(level_up, 1)
-            grown = (j + s["offset"] >= 0) & (kept.bitwiseAND(s["goal"]) == 0)
-            return F.struct(*(s[c].alias(c) for c in ("left", "right", "offset", "goal")),
-                            bits(F.shiftleft(level_down, 1), F.bitwise_not(bits(kept, up))).bitwiseAND(F.lit(full)).alias("rise"),
-                            kept.bitwiseAND(up).bitwiseAND(F.lit(full)).alias("fall"),
-                            (s["distance"] + grown.cast("long")).alias("distance"))
-
-        kept = bits(bits((equal.bitwiseAND(rise) + rise).bitwiseXOR(rise), equal), fall).bitwiseAND(F.lit(full))
-        return F.when(s["distance"] > edits, s).otherwise(let(kept, after))
-
-    start = F.struct(left.alias("left"), right.alias("right"), offset.alias("offset"),
-                     F.call_function("shiftleft", F.lit(1).cast("long"), offset + edits).alias("goal"),
-                     F.lit(full - (1 << (edits + 1)) + 1).cast("long").alias("rise"), F.lit((1 << (edits + 1)) - 1).cast("long").alias("fall"),
-                     F.abs(offset).cast("long").alias("distance"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(b) - 1), start, step, lambda s: s["distance"])
+    either = lambda x, y: x.bitwiseOR(y)
+    long = lambda n: F.lit(n).cast("long")
+
+    def distance(t: Column) -> Column:
+        def step(s: Column, j: Column) -> Column:
+            rise, fall = either(F.shiftright(s["rise"], 1), F.lit(1 << (width - 1))), F.shiftright(s["fall"], 1)
+            equal = long(0)
+            for k in range(width):
+                same = F.get(t["left"], j + F.lit(k - edits)) == F.get(t["right"], j)
+                equal = equal + F.when(same, long(1 << k)).otherwise(long(0))
+
+            def after(kept: Column) -> Column:  # kept: cells equal to the one before them on their diagonal
+                up = F.shiftleft(either(fall, F.bitwise_not(either(kept, rise))).bitwiseAND(F.lit(full)), 1)
+                down = F.shiftleft(kept.bitwiseAND(rise), 1)
+                grown = (j + t["offset"] >= 0) & (kept.bitwiseAND(t["goal"]) == 0)
+                return F.struct(either(down, F.bitwise_not(either(kept, up))).bitwiseAND(F.lit(full)).alias("rise"),
+                                kept.bitwiseAND(up).bitwiseAND(F.lit(full)).alias("fall"),
+                                (s["distance"] + grown.cast("long")).alias("distance"))
+
+            kept = let(equal, lambda e: either(either((e.bitwiseAND(rise) + rise).bitwiseXOR(rise), e), fall).bitwiseAND(F.lit(full)))
+            return F.when(s["distance"] > edits, s).otherwise(let(kept, after))
+
+        start = F.struct(long(full - (1 << (edits + 1)) + 1).alias("rise"), long((1 << (edits + 1)) - 1).alias("fall"),
+                         F.abs(t["offset"]).cast("long").alias("distance"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(t["right"]) - 1), start, step, lambda s: s["distance"])
+
+    offset = F.length(a) - F.length(b)  # the last cell lies on this diagonal
+    return let(F.struct(F.split(a, "").alias("left"), F.split(b, "").alias("right"), offset.alias("offset"),
+                        F.call_function("shiftleft", long(1), offset + edits).alias("goal")), distance)
+
+
+def few(values: DataFrame) -> DataFrame:
+    """A table of 64-bit values, marked to be sent to all tasks if it is small enough; else it is shuffled."""
+    return F.broadcast(values) if values.count() <= SENT else values
 
 
 def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -88,16 +93,19 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     Each pair of lines that share a segment is compared once. Only the digests of such lines are joined back to
     their texts; they are sent to all tasks if there are few, and shuffled otherwise."""
     spark = lines.sparkSession
-    own, probes = segment_keys(F.col("line"), edits)
-    keyed = (lines.where(F.length("line") >= min_chars)
-             .select("digest", F.posexplode(F.array(*own, *probes)).alias("n", "key")))
-    index = keyed.where(F.col("n") < len(own)).groupBy("key", F.col("digest").alias("a")).agg(F.lit(1).alias("one"))
-    probe = keyed.where(F.col("n") >= len(own)).groupBy("key", F.col("digest").alias("b")).agg(F.lit(1).alias("one"))
-    met = stage(spark, index.drop("one").join(probe.drop("one"), "key").where("a <> b").select("a", "b").distinct(), "met")
+    keys, own = segment_keys(F.col("line"), edits)
+    keyed = stage(spark, lines.where(F.length("line") >= min_chars).select("digest", F.posexplode(F.array(*keys)).alias("n", "key"))
+                  .select("key", "digest", (F.col("n") < own).alias("own")), "segments")
+    # Most keys belong to one line alone; a smallest and a largest digest per key tell that without listing lines.
+    shared = (keyed.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.max("own").alias("own"))
+              .where("own AND low <> high").select("key"))
+    shared = stage(spark, shared, "shared-segments")
+    holders = stage(spark, keyed.join(few(shared), "key").distinct(), "segment-lines")
+    met = stage(spark, holders.where("own").select("key", F.col("digest").alias("x"))
+                .join(holders.select("key", F.col("digest").alias("y")), "key").where("x <> y")
+                .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "met")
     needed = met.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    if needed.count() <= SENT:
-        needed = F.broadcast(needed)
-    texts = stage(spark, lines.select("digest", "line").join(needed, "digest", "left_semi").dropDuplicates(["digest"]), "met-lines")
+    texts = stage(spark, lines.select("digest", "line").join(few(stage(spark, needed, "met-digests")), "digest", "left_semi").dropDuplicates(["digest"]), "met-lines")
     left, right = texts.select(F.col("digest").alias("a"), F.col("line").alias("x")), texts.select(F.col("digest").alias("b"), F.col("line").alias("y"))
     pairs = met.join(left, "a").join(right, "b").where(F.abs(F.length("x") - F.length("y")) <= edits)
     return pairs.where(edit_distance(F.col("x"), F.col("y"), edits) <= edits).select("a", "b")

@@ -51,21 +51,15 @@ def pair_hashes(words: np.ndarray) -> np.ndarray:
     return mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def level(count: np.ndarray) -> np.ndarray:
-    return 1 + np.floor(np.log(np.maximum(count, 1)) / np.log(BASE) + 1e-9).astype(np.int64)
-
-
-LEVELS = int(level(np.array([2 ** 62]))[0])
-
+#: The smallest count of each level, and the count that stands for it: the geometric middle of its whole numbers.
+LEAST = np.unique(np.ceil(BASE ** np.arange(120) - 1e-6))
+VALUES = np.concatenate(([0.0], np.sqrt(LEAST[:-1] * (LEAST[1:] - 1))))
+LEVELS = len(VALUES) - 1
 
-def _values() -> np.ndarray:
-    """The count that stands for each level: the geometric middle of the whole numbers that round to it."""
-    low = np.ceil(BASE ** np.arange(LEVELS + 1) - 1e-6)
-    out = np.sqrt(low[:-1] * np.maximum(low[:-1], low[1:] - 1))
-    return np.concatenate(([0.0], out))
 
-
-VALUES = _values()
+def level(count: np.ndarray) -> np.ndarray:
+    """Counts to levels: 1, 2, 3 and on; 0 for 0."""
+    return np.minimum(np.searchsorted(LEAST, count, side="right"), LEVELS)
 
 
 def _tokens(hashes: WordHashes, texts: Iterator[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -105,7 +99,7 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
 class LogFrequencyFilter:
     """The filter as the workers read it: pieces of 64-bit words, one word for all bits of an entry."""
 
-    def __init__(self, pieces: list[tuple[int, bytes]], shards: int):
+    def __init__(self, pieces: list[tuple[int, bytearray]], shards: int):
         arrays = [np.zeros(1, dtype=np.uint64)] * shards
         for shard, words in pieces:
             arrays[shard] = np.frombuffer(words, dtype=np.uint64)
@@ -152,6 +146,7 @@ class Model:
 
     def __init__(self, counts: LogFrequencyFilter, tokens: int, once: int, cutoff: int):
         self.counts, self.tokens, self.cutoff = counts, tokens, cutoff
+        self.below = int(level(np.array([cutoff]))[0]) - 1  # levels that no pair has, so that none is inserted
         # A word not seen in training is as likely as all the words seen once were.
         self.unseen = (once + 1) / (tokens + 2)
         self.weights = np.zeros(LEVELS + 1)
@@ -164,7 +159,8 @@ class Model:
         seen = np.maximum(VALUES[own] - less, 0.0)
         alone = np.where(seen > 0, (1 - self.unseen) * seen / max(1, self.tokens), self.unseen)
         pairs, pair_back = np.unique(pair_hashes(words), return_inverse=True)
-        both = VALUES[self.counts.levels(pairs)][pair_back] - less
+        found = self.counts.levels(pairs)
+        both = VALUES[np.where(found > 0, np.minimum(found + self.below, LEVELS), 0)][pair_back] - less
         before = np.concatenate((self.counts.levels(np.array([xxhash.xxh64_intdigest(END)], dtype=np.uint64)), own[:-1]))
         after = np.where(both >= self.cutoff, both, 0.0) / np.maximum(VALUES[before] - less, 1.0)
         return np.minimum(alone, 1.0), np.minimum(after, 1.0), before
@@ -224,30 +220,35 @@ def train(counts: DataFrame, sample: DataFrame, filter_mb: int = FILTER_MB) -> t
 
     Also gives the number of tokens and of distinct words. If the filter would take over `filter_mb`, pairs
     need a higher count to enter it; the weights take that into account."""
-    at = F.floor(F.log(F.greatest(F.col("n"), F.lit(1)).cast("double")) / F.lit(float(np.log(BASE))) + 1e-9).cast("int") + 1
-    table = counts.groupBy("pair", at.alias("level")).agg(
-        F.count("*").alias("grams"), F.sum("n").alias("n"), F.min("n").alias("least")).orderBy("pair", "level").collect()
-    words, pairs = [r for r in table if not r["pair"]], [r for r in table if r["pair"]]
-    tokens, distinct = sum(r["n"] for r in words), sum(r["grams"] for r in words)
-    entries = sum(r["grams"] * r["level"] for r in table)
+    table = counts.groupBy("pair", F.least(F.col("n"), F.lit(1000)).alias("times")).agg(
+        F.count("*").alias("grams"), F.sum("n").alias("n")).toPandas()
+    words, pairs = table[~table["pair"]], table[table["pair"]]
+    tokens, distinct = int(words["n"].sum()), int(words["grams"].sum())
+
+    def entries(cutoff: int) -> int:
+        own = pairs[pairs["times"] >= cutoff]
+        levels = level(own["times"].to_numpy()) - level(np.array([cutoff]))[0] + 1
+        return int((words["grams"] * level(words["times"].to_numpy())).sum() + (own["grams"] * levels).sum())
+
     cutoff = 2
-    while pairs and entries * BITS / 8e6 > filter_mb:
-        rarest = pairs.pop(0)
-        entries -= rarest["grams"] * rarest["level"]
-        cutoff = pairs[0]["least"] if pairs else 2 ** 62
-    shards = max(16, -(-entries // SHARD))
+    while cutoff < 1000 and entries(cutoff) * BITS / 8e6 > filter_mb:
+        cutoff += 1
+    shards = max(16, -(-entries(cutoff) // SHARD))
+    below = int(level(np.array([cutoff]))[0]) - 1
 
     def build(rows: pa.Table) -> pa.Table:
         grams = rows["gram"].to_numpy().view(np.uint64)
+        levels = level(rows["n"].to_numpy()) - below * rows["pair"].to_numpy().astype(np.int64)
         return pa.table({"shard": [int(grams[0] % np.uint64(shards))],
-                         "words": pa.array([LogFrequencyFilter.piece(grams, level(rows["n"].to_numpy()))], pa.binary())})
+                         "words": pa.array([LogFrequencyFilter.piece(grams, levels)], pa.binary())})
 
     # The remainder of the unsigned hash, as the readers compute it.
     signed = F.pmod(F.col("gram"), F.lit(shards)) + F.when(F.col("gram") < 0, (1 << 64) % shards).otherwise(0)
     pieces = (counts.where(~F.col("pair") | (F.col("n") >= cutoff)).withColumn("shard", F.pmod(signed, F.lit(shards)))
               .groupBy("shard").applyInArrow(build, "shard long, words binary").collect())
-    once = sum(r["grams"] for r in words if r["level"] == 1)
-    model = Model(LogFrequencyFilter([(r["shard"], bytes(r["words"])) for r in pieces], shards), tokens, once, cutoff)
+    once = int(words.loc[words["times"] == 1, "grams"].sum())
+    model = Model(LogFrequencyFilter(pieces, shards), tokens, once, cutoff)
+    del pieces
     for _, own, _ in _tokens(WordHashes(), (bytes(r["text"]) for r in sample.limit(TUNING).collect())):
         model.fit(own)
         break

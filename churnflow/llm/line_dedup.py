@@ -87,11 +87,21 @@ def few(values: DataFrame) -> DataFrame:
     return F.broadcast(values) if values.count() <= SENT else values
 
 
+def pair_mark(line: Column) -> Column:
+    """64 bits, each telling whether an odd number of a line's neighbouring pairs of characters hash to it. Lines
+    with few edits between them have marks that differ in few bits."""
+    hashes = lambda chars: F.transform(F.sequence(F.lit(1), F.size(chars) - 1),
+                                       lambda k: F.pmod(F.hash(F.get(chars, k - 1), F.get(chars, k)), F.lit(64)))
+    flip = lambda mark, bit: mark.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    return F.transform(F.array(F.split(line, "")), lambda chars: F.aggregate(hashes(chars), F.lit(0).cast("long"), flip))[0]
+
+
 def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(a, b): digests of different lines within `edits` edits of each other, from `lines_of`.
 
-    Each pair of lines that share a segment is compared once. Only the digests of such lines are joined back to
-    their texts; they are sent to all tasks if there are few, and shuffled otherwise."""
+    Only lines that share a segment with another are joined back to their texts, by digest; the digests are sent to
+    all tasks if there are few, and shuffled otherwise. A mark of 64 bits tells most lines apart inside the join, so
+    many variants of one line don't become a row for each pair."""
     spark = lines.sparkSession
     keys, own = segment_keys(F.col("line"), edits)
     keyed = stage(spark, lines.where(F.length("line") >= min_chars).select("digest", F.posexplode(F.array(*keys)).alias("n", "key"))
@@ -101,11 +111,16 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
               .where("own AND low <> high").select("key"))
     shared = stage(spark, shared, "shared-segments")
     holders = stage(spark, keyed.join(few(shared), "key").distinct(), "segment-lines")
-    met = stage(spark, holders.where("own").select("key", F.col("digest").alias("x"))
-                .join(holders.select("key", F.col("digest").alias("y")), "key").where("x <> y")
-                .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "met")
-    needed = met.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    texts = stage(spark, lines.select("digest", "line").join(few(stage(spark, needed, "met-digests")), "digest", "left_semi").dropDuplicates(["digest"]), "met-lines")
+    digests = stage(spark, holders.select("digest").distinct(), "met-digests")
+    texts = lines.select("digest", "line").join(few(digests), "digest", "left_semi").dropDuplicates(["digest"])
+    texts = stage(spark, texts.withColumn("mark", pair_mark(F.col("line"))), "met-lines")
+    marked = holders.join(texts.select("digest", "mark"), "digest")
+    side = lambda c: (F.col("digest").alias(c), F.col("mark").alias(f"{c}_mark"))
+    # An edit takes away or adds at most four neighbouring pairs of characters in all.
+    close = (F.col("x") != F.col("y")) & (F.bit_count(F.col("x_mark").bitwiseXOR(F.col("y_mark"))) <= 4 * edits)
+    one, two = marked.where("own").select("key", *side("x")).alias("one"), marked.select("key", *side("y")).alias("two")
+    met = one.join(two, (F.col("one.key") == F.col("two.key")) & close).select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     left, right = texts.select(F.col("digest").alias("a"), F.col("line").alias("x")), texts.select(F.col("digest").alias("b"), F.col("line").alias("y"))
     pairs = met.join(left, "a").join(right, "b").where(F.abs(F.length("x") - F.length("y")) <= edits)
     return pairs.where(edit_distance(F.col("x"), F.col("y"), edits) <= edits).select("a", "b")

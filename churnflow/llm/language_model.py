@@ -215,12 +215,13 @@ def _score(key: str, sent, head):
     return run
 
 
-def train(counts: DataFrame, sample: DataFrame, filter_mb: int = FILTER_MB) -> tuple[Model, int, int]:
+def train(counts: DataFrame, sample: DataFrame, filter_mb: int = FILTER_MB) -> tuple[Model, int, int, int]:
     """Build the filter from `count_ngrams` on the executors, and fit the weights on `sample` (column text).
 
-    Also gives the number of tokens and of distinct words. If the filter would take over `filter_mb`, pairs
+    Also gives the number of tokens, of distinct words, and the least count that at most HEAD words reach. If the filter would take over `filter_mb`, pairs
     need a higher count to enter it; the weights take that into account."""
-    table = counts.groupBy("pair", F.least(F.col("n"), F.lit(1000)).alias("times")).agg(
+    rounded = F.pow(F.lit(2.0), F.floor(F.log2(F.col("n").cast("double")))).cast("long")
+    table = counts.groupBy("pair", F.when(F.col("n") < 1000, F.col("n")).otherwise(rounded).alias("times")).agg(
         F.count("*").alias("grams"), F.sum("n").alias("n")).toPandas()
     words, pairs = table[~table["pair"]], table[table["pair"]]
     tokens, distinct = int(words["n"].sum()), int(words["grams"].sum())
@@ -252,7 +253,9 @@ def train(counts: DataFrame, sample: DataFrame, filter_mb: int = FILTER_MB) -> t
     for _, own, _ in _tokens(WordHashes(), (bytes(r["text"]) for r in sample.limit(TUNING).collect())):
         model.fit(own)
         break
-    return model, tokens, distinct
+    frequent = words.sort_values("times", ascending=False)
+    least = frequent.loc[frequent["grams"].cumsum() <= HEAD, "times"].min()
+    return model, tokens, distinct, int(least) if least == least else 2 ** 62
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -275,8 +278,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     texts = words.where(F.col("gram") == int(np.uint64(xxhash.xxh64_intdigest(END)).view(np.int64))).first()
     share = TUNING / max(1, texts["n"] if texts else 1)
     sample = known.where(F.abs(F.xxhash64("text") / F.lit(2.0 ** 63)) <= share)
-    model, tokens, distinct = train(counts, sample)
-    common = words.orderBy(F.desc("n"), "gram").limit(HEAD).select("gram", "n").toPandas()
+    model, tokens, distinct, least = train(counts, sample)
+    common = words.where(F.col("n") >= least).select("gram", "n").toPandas()
     grams = common["gram"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(grams)
     head = spark.sparkContext.broadcast((grams[order], common["n"].to_numpy(dtype=np.float64)[order]))

@@ -40,6 +40,8 @@ class Passages:
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """The word ranges [begin, end) where passages occur, overlapping ones joined, and their items."""
+        if not self.letters:
+            return [], set()
         spelled = "".join([self.letters.get(w, "\0") for w in words])
         ranges: list[tuple[int, int]] = []
         items: set[str] = set()

@@ -156,7 +156,7 @@ def links(prints: DataFrame, distance: int = 3, block: int = BLOCK) -> DataFrame
     `block` members are cut into blocks, and every two blocks are compared as a task's work of their own."""
     sample = prints.orderBy(F.xxhash64("bits"), "bits").limit(SAMPLE).toPandas()["bits"].to_numpy(dtype=np.int64).view(np.uint64)
     keys = []
-    for part, (mask, threshold) in enumerate(search_plan(sample, prints.count(), distance)):
+    for part, (mask, threshold) in enumerate(search_plan(sample, max(1, prints.count()), distance)):
         own = [b for b in range(BITS) if mask >> b & 1]
         for n, cleared in enumerate(combinations(own, threshold)):
             value = mask & ~sum(1 << b for b in cleared)

@@ -18,7 +18,8 @@ from .. import schemas as S
 def json_value(c: Column, dtype: T.DataType) -> Column:
     """JSON text of one value; null gives null."""
     if isinstance(dtype, T.StringType):
-        return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+        listed = F.to_json(F.array(c))  # cut by position: a pattern's dot would stop at U+0085, U+2028 and U+2029
+        return F.substr(listed, F.lit(2), F.length(listed) - 2)
     if isinstance(dtype, T.StructType):
         return F.when(c.isNull(), F.lit("null")).otherwise(
             json_object([(f.name, c[f.name], f.dataType) for f in dtype.fields]))

@@ -84,3 +84,12 @@ def test_flags(spark):
     for c in ("usage_data__streaming_services", "payments__discount_applied", "additional_features__churn"):
         assert rows[4][c] is False
     assert not any(isinstance(v, float) and math.isnan(v) for v in rows[4].asDict().values())
+
+
+def test_line_separators_survive_json_encoding(spark):
+    """The text is made up: it holds the separators that patterns stop at."""
+    from churnflow.functions.encode import json_value
+    texts = ["a\u0085b", "a b", "a b]", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    row = df.select("x", F.from_json(F.concat(F.lit('{"x":'), json_value(F.col("x"), T.StringType()), F.lit("}")), "x string")["x"].alias("y"))
+    assert all(r["x"] == r["y"] for r in row.collect())

@@ -88,8 +88,10 @@ def test_flags(spark):
 
 def test_line_separators_survive_json_encoding(spark):
     """The text is made up: it holds the separators that patterns stop at."""
+    from pyspark.sql.types import StringType
+
     from churnflow.functions.encode import json_value
-    texts = ["a\u0085b", "a b", "a b]", ""]
+    texts = ["a\u0085b", "a\u2028b", "a\u2029b]", ""]
     df = spark.createDataFrame([(t,) for t in texts], "x string")
-    row = df.select("x", F.from_json(F.concat(F.lit('{"x":'), json_value(F.col("x"), T.StringType()), F.lit("}")), "x string")["x"].alias("y"))
+    row = df.select("x", F.from_json(F.concat(F.lit('{"x":'), json_value(F.col("x"), StringType()), F.lit("}")), "x string")["x"].alias("y"))
     assert all(r["x"] == r["y"] for r in row.collect())

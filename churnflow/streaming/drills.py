@@ -21,13 +21,13 @@ class InterruptAfter:
         self.armed = True
         self._lock = threading.Lock()
 
-    def __call__(self, df, root, table, batch_id):
+    def __call__(self, df, root, table, batch):
         with self._lock:
             stop = self.armed and self.remaining <= 0
             self.remaining -= 1
         if stop:
-            raise Interrupted(f"interrupted before writing {table} of batch {batch_id}")
-        self.inner(df, root, table, batch_id)
+            raise Interrupted(f"interrupted before writing {table} of batch {batch}")
+        self.inner(df, root, table, batch)
 
     def disarm(self):
         self.armed = False

@@ -5,13 +5,17 @@ first, each into its own batch folder (see sinks.tables). A small per-batch ledg
 batch's load time and id range, so a retried batch reproduces exactly the same rows and ids.
 Exactly-once end to end follows from the checkpoint (which batch ids are committed) plus
 idempotent batch writes: a batch interrupted between two table writes is re-run on restart and
-overwrites its own folders.
+writes the tables that are still missing.
+
+Streams with checkpoints of their own may load into one target. Let one finish its batch before the
+next starts: ids go on, and customers stay unique, from the batches that the ledger holds by then.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,18 +26,20 @@ from .. import schemas as S
 from ..catalog import spread
 from ..operators.parse import feed, parse_messages
 from ..plans.load import LoadOptions, id_end, id_ranges, plan_load
-from ..sinks.tables import read_before, read_table, run_concurrently, write_batch
+from ..sinks.tables import Batch, is_written, read_table, run_concurrently, write_batch
 
 log = logging.getLogger(__name__)
 
 LEDGER = "_batches"
 COUNTS = "_batch_counts"
 
-Sink = Callable[[DataFrame, str, str, int], None]
+Sink = Callable[[DataFrame, str, str, Batch], None]
 
 
-def parquet_sink(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    write_batch(df, root, table, batch_id)
+def parquet_sink(df: DataFrame, root: str, table: str, batch: Batch) -> None:
+    """Write a table's batch, unless an earlier attempt at the batch got that far."""
+    if not is_written(df.sparkSession, root, table, batch):
+        write_batch(df, root, table, batch)
 
 
 def utc_now() -> _dt.datetime:
@@ -46,7 +52,7 @@ class FeedLoader:
     target: table store root. master: customers stored before this job (a DataFrame).
     load_ts: fixed load time (None = wall clock at a batch's first attempt).
     keep_keyless: load child rows of keyless messages with a null customer_id.
-    sink: table writer, (df, root, table, batch_id) -> None.
+    sink: table writer, (df, root, table, batch) -> None.
     """
 
     def __init__(self, spark: SparkSession, target: str, master: DataFrame, load_ts: _dt.datetime | None = None,
@@ -58,24 +64,39 @@ class FeedLoader:
         self.keep_keyless = keep_keyless
         self.topic = topic
         self.sink = sink
+        self.own_run = str(uuid.uuid4())
+
+    def batch(self, number: int) -> Batch:
+        """The batch as its stream knows it: the stream's id lives in its checkpoint and outlasts restarts.
+        Batches handed over without a stream belong to this loader."""
+        return Batch(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or self.own_run, int(number))
 
     # -- ledger -------------------------------------------------------------------------------
-    def _ledger_entry(self, batch_id: int):
+    def _ledger_entry(self, batch: Batch, parsed: DataFrame):
+        """The batch's load time, first id and place among all batches of the target, and its id ranges. They
+        are written at its first attempt and read again by every later one."""
         led = read_table(self.spark, self.target, LEDGER)
-        if led is None:
-            return None, 0
-        row = led.where(F.col("batch_id") == batch_id).select("load_ts", "id_base").first()
-        if row is not None:
-            return row, None
-        before = led.where(F.col("batch_id") < batch_id).agg(F.max("id_end").alias("m")).first()["m"]
-        return None, int(before or 0)
-
-    def stored_customers(self, batch_id: int) -> DataFrame:
-        """Customers stored before this batch: the master plus earlier batches' new rows."""
+        if led is not None:
+            row = led.where((F.col("run") == batch.run) & (F.col("batch_id") == batch.number)).first()
+            if row is not None:
+                return row, id_ranges(parsed, row["id_base"]).persist()
+        last = led.agg(F.max("place").alias("place"), F.max("id_end").alias("id_end")).first() if led is not None else None
+        place, id_base = (last["place"] + 1, last["id_end"]) if last else (0, 0)
+        ranges = id_ranges(parsed, id_base).persist()
+        entry = self.spark.createDataFrame(
+            [(self.load_ts or utc_now(), place, id_base, id_end(ranges, id_base))],
+            "load_ts timestamp_ntz, place bigint, id_base bigint, id_end bigint")
+        write_batch(entry, self.target, LEDGER, batch)
+        return entry.first(), ranges
+
+    def stored_customers(self, place: int) -> DataFrame:
+        """Customers stored before the batch at `place`: the master plus earlier batches' new rows."""
         base = self.master.select(F.col("customer_id").cast("int").alias("customer_id"), F.col("age").cast("int"),
                                   "gender", "location", F.col("created_at").cast("timestamp_ntz"))
-        earlier = read_before(self.spark, self.target, "customers", batch_id)
-        if earlier is not None:
+        customers = read_table(self.spark, self.target, "customers")
+        if customers is not None:
+            before = read_table(self.spark, self.target, LEDGER).where(F.col("place") < place).select("run", "batch_id")
+            earlier = customers.join(before, ["run", "batch_id"], "left_semi")
             base = base.unionByName(earlier.select("customer_id", "age", "gender", "location", "created_at"))
         return base
 
@@ -89,33 +110,24 @@ class FeedLoader:
         return parse_messages(msgs)
 
     def process(self, batch_df: DataFrame, batch_id: int) -> dict:
-        spark = self.spark
+        batch = self.batch(batch_id)
         parsed = self.prepare(batch_df).persist()
         if parsed.isEmpty():
             parsed.unpersist()
             return {}
         try:
-            entry, base = self._ledger_entry(batch_id)
-            ranges = id_ranges(parsed, entry["id_base"] if entry else base).persist()
-            if entry is None:
-                load_ts = self.load_ts or utc_now()
-                id_base = base
-                ledger_row = spark.createDataFrame(
-                    [(load_ts, id_base, id_end(ranges, id_base))], "load_ts timestamp_ntz, id_base bigint, id_end bigint")
-                write_batch(ledger_row, self.target, LEDGER, batch_id)
-            else:
-                load_ts = entry["load_ts"]
-            opts = LoadOptions(load_ts=load_ts, batch_id=batch_id, keep_keyless=self.keep_keyless)
+            entry, ranges = self._ledger_entry(batch, parsed)
+            opts = LoadOptions(load_ts=entry["load_ts"], batch_id=batch_id, keep_keyless=self.keep_keyless)
             cached = []
 
             def keep(df, label):
                 cached.append(df.persist())
                 return cached[-1]
 
-            result = plan_load(parsed, self.stored_customers(batch_id), opts, ids=ranges, materialize=keep)
+            result = plan_load(parsed, self.stored_customers(entry["place"]), opts, ids=ranges, materialize=keep)
             try:
-                counts = self._write_all(result, batch_id)
-                self._write_counts(parsed, result, batch_id)
+                counts = self._write_all(result, batch)
+                self._write_counts(parsed, result, batch)
             finally:
                 for df in cached:
                     df.unpersist()
@@ -124,23 +136,24 @@ class FeedLoader:
         finally:
             parsed.unpersist()
 
-    def _write_all(self, result, batch_id: int) -> dict:
+    def _write_all(self, result, batch: Batch) -> dict:
         """Customers first; then the five children and the quarantine as concurrent jobs. A failing
-        table does not stop the rest, and the batch fails afterwards so that the stream retries it
-        (each table's batch folder is overwritten, so the retry repeats nothing)."""
-        self.sink(result.customers, self.target, "customers", batch_id)
+        table does not stop the rest, and the batch fails afterwards so that the stream retries it;
+        the retry writes only what is missing."""
         later = {n: result.children[n] for n in S.CHILD_NAMES}
         later[S.ERRORS_TABLE] = result.errors
-        failures = run_concurrently({name: (lambda df=df, name=name: self.sink(df, self.target, name, batch_id))
-                                     for name, df in later.items()})
+        failures = {}
+        for tables in ({"customers": result.customers}, later):
+            failures |= run_concurrently({name: (lambda df=df, name=name: self.sink(df, self.target, name, batch))
+                                          for name, df in tables.items()})
         for name, e in failures.items():
-            log.error("batch %s: writing %s failed: %s", batch_id, name, e)
+            log.error("batch %s: writing %s failed: %s", batch, name, e)
         if failures:
             names = ", ".join(failures)
-            raise RuntimeError(f"batch {batch_id}: tables not written: {names}") from next(iter(failures.values()))
+            raise RuntimeError(f"batch {batch}: tables not written: {names}") from next(iter(failures.values()))
         return {}
 
-    def _write_counts(self, parsed: DataFrame, result, batch_id: int) -> None:
+    def _write_counts(self, parsed: DataFrame, result, batch: Batch) -> None:
         """Per-batch counts: messages, parsed and keyed messages, and rows written per table, from
         the cached batch (no table is read back)."""
         from ..plans.feed_reports import stream_totals
@@ -151,7 +164,7 @@ class FeedLoader:
         rows = [("messages", agg["messages"]), ("parsed", agg["parsed"]), ("keyed", agg["keyed"])]
         rows += [(r["table_name"], r["rows_written"]) for r in stream_totals(result, self.keep_keyless).collect()]
         df = spark.createDataFrame(rows, "measure string, value bigint")
-        write_batch(df, self.target, COUNTS, batch_id)
+        write_batch(df, self.target, COUNTS, batch)
 
 
 # The main job starts a batch every 10 seconds; the sibling job runs as soon as the previous batch ends.

@@ -24,10 +24,10 @@ def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .where(F.trim("line") != "").withColumn("digest", F.xxhash64("line", F.length("line"))))
 
 
-def segment_keys(line: Column, edits: int) -> tuple[list[Column], int]:
+def segment_keys(line: Column, edits: int) -> list[Column]:
     """Keys of the substrings of a line that may equal a segment of a line as long or up to `edits` characters
-    shorter; the line's own segments come first, and their number is given. A key holds the length of the
-    segmented line and the segment's number."""
+    shorter; the line's own `edits` + 1 segments come first. A key holds the length of the segmented line and the
+    segment's number."""
     size, parts = F.length(line), edits + 1
     own, others = [], []
     for shorter in range(parts):
@@ -40,7 +40,7 @@ def segment_keys(line: Column, edits: int) -> tuple[list[Column], int]:
             for shift in range(low, high + 1):
                 key = F.xxhash64(length, F.lit(n), F.substr(line, begin + F.lit(shift + 1), width))
                 (others if shorter or shift else own).append(key)
-    return own + others, len(own)
+    return own + others
 
 
 def edit_distance(a: Column, b: Column, edits: int) -> Column:
@@ -96,16 +96,22 @@ def pair_mark(line: Column) -> Column:
     return F.transform(F.array(F.split(line, "")), lambda chars: F.aggregate(hashes(chars), F.lit(0).cast("long"), flip))[0]
 
 
-def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(a, b): digests of different lines within `edits` edits of each other, from `lines_of`.
+def with_keys(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """The places of lines (id, at, digest) with their segment keys, null for lines under `min_chars` characters. Written
+    in one pass over the texts; a row for each key would take twice the space."""
+    keys = F.when(F.length("line") >= min_chars, F.array(*segment_keys(F.col("line"), edits)))
+    return stage(lines.sparkSession, lines.select("id", "at", "digest", keys.alias("keys")), "lines")
+
+
+def similar_lines(lines: DataFrame, places: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """(a, b): digests of different lines within `edits` edits of each other, from `lines_of` and `with_keys`.
 
     Only lines that share a segment with another are joined back to their texts, by digest; the digests are sent to
     all tasks if there are few, and shuffled otherwise. A mark of 64 bits tells most lines apart inside the join, so
     many variants of one line don't become a row for each pair."""
     spark = lines.sparkSession
-    keys, own = segment_keys(F.col("line"), edits)
-    keyed = stage(spark, lines.where(F.length("line") >= min_chars).select("digest", F.posexplode(F.array(*keys)).alias("n", "key"))
-                  .select("key", "digest", (F.col("n") < own).alias("own")), "segments")
+    own = edits + 1  # a line's own segments come first among its keys
+    keyed = places.select("digest", F.posexplode("keys").alias("n", "key")).select("key", "digest", (F.col("n") < own).alias("own"))
     # Most keys belong to one line alone; a smallest and a largest digest per key tell that without listing lines.
     shared = (keyed.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.max("own").alias("own"))
               .where("own AND low <> high").select("key"))
@@ -138,10 +144,9 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
 
     The text is not shuffled, only digests of lines and segments. Counting and taking the smallest happen within
     tasks first, so a line that is everywhere is a few rows."""
-    spark = docs.sparkSession
     lines = lines_of(docs, id_col, text_col)
-    places = stage(spark, lines.select("id", "at", "digest"), "lines")
-    groups = components(similar_lines(lines, edits, min_chars)).withColumnRenamed("node", "digest")
+    places = with_keys(lines, edits, min_chars)
+    groups = components(similar_lines(lines, places, edits)).withColumnRenamed("node", "digest")
     first = places.groupBy("digest").agg(F.min(F.struct("id", "at")).alias("first")).join(groups, "digest", "left")
     first = first.select("digest", "first", F.coalesce("root", "digest").alias("root"))
     earliest = first.groupBy("root").agg(F.min("first").alias("earliest"))

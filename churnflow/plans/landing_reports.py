@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..catalog import spread, stage, table
 from ..operators.parse import parse_messages
+from ..sinks.kafka import send
 from ..sources import landing as L
 from .feed_reports import AS_OF, stream_totals
 from .load import LoadOptions, plan_load
@@ -74,15 +75,22 @@ def run_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.run_load_report(file_load_report(spark, data_dir), spark)
 
 
-def landing_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages the line loader publishes: every cleaned non-blank line, verbatim."""
-    return L.raw_lines(selected(spark, data_dir)).select("path", "line_no", F.col("line").alias("value"))
+def landing_lines_to_topic(spark: SparkSession, data_dir: str, topic: str = "telco.landing-lines",
+                           bootstrap_servers: str | None = None) -> DataFrame:
+    """The line loader: every cleaned non-blank line published verbatim, and the messages read back."""
+    return send(L.raw_lines(selected(spark, data_dir)), F.col("line"), ["path", "line_no"], topic, bootstrap_servers)
 
 
-def landing_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages the object loader publishes: every record auto-detected, as JSON text."""
-    recs = L.json_autodetect(selected(spark, data_dir)).where(F.col("ok"))
-    return recs.select("path", "position", F.col("record_json").alias("value_json"))
+def landing_to_topic(spark: SparkSession, data_dir: str, topic: str = "telco.landing-records",
+                     bootstrap_servers: str | None = None, strict: bool = False) -> DataFrame:
+    """The object loader: every record auto-detected is published as JSON text, and the messages read back.
+    strict: end with an error if any line was no record, once all others are published."""
+    found = stage(spark, L.json_autodetect(selected(spark, data_dir)), "landing-records")
+    sent = send(found.where("ok"), F.col("record_json"), ["path", "position"], topic, bootstrap_servers)
+    failed = found.where("NOT ok").count() if strict else 0
+    if failed:
+        raise RuntimeError(f"{failed} landing lines are not JSON records; all others were published to {topic}")
+    return sent.withColumnRenamed("value", "value_json")
 
 
 # ---- landing folder into the six tables ----------------------------------------------------------
@@ -100,7 +108,7 @@ def landing_messages(records: DataFrame) -> DataFrame:
     j = records.join(numbered, ["path", "modificationTime"])
     return j.select("partition", F.col("position").cast("bigint").alias("offset"),
                     F.col("modificationTime").alias("timestamp"),
-                    F.encode(F.coalesce(F.col("record_json"), F.lit("")), "UTF-8").alias("value"),
+                    F.encode(F.coalesce("record_json", "failed_text"), "UTF-8").alias("value"),
                     (~F.col("ok")).alias("failed_line"))
 
 

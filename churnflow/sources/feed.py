@@ -32,10 +32,11 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                                                                     max_offsets_per_trigger)).load()
 
 
-def read_kafka_batch(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+def read_kafka_batch(spark: SparkSession, bootstrap_servers: str, topic: str, headers: bool = False) -> DataFrame:
     """Batch read of every offset of a topic, earliest to latest."""
     opts = kafka_options(bootstrap_servers, topic)
     opts["endingOffsets"] = "latest"
+    opts["includeHeaders"] = str(headers).lower()
     return spark.read.format("kafka").options(**opts).load()
 
 

@@ -147,7 +147,8 @@ def json_object_record(files: DataFrame) -> DataFrame:
 
 def json_autodetect(files: DataFrame, balance_bytes: int | None = None) -> DataFrame:
     """Per file: one array -> its elements, one object -> itself, another single value -> nothing,
-    anything else -> lenient lines. Output: path, modificationTime, position, ok, record_json.
+    anything else -> lenient lines. Output: path, modificationTime, position, ok, record_json,
+    and failed_text, a line that is no record.
 
     One pass over each file: the file is classified once, turned into an array of units (array
     elements, the object, or its lines) and exploded; every unit's check is a projection.
@@ -178,11 +179,12 @@ def json_autodetect(files: DataFrame, balance_bytes: int | None = None) -> DataF
     tail = (F.col("pos") == F.col("n") - 1) & (F.col("unit") == "")
     keep = ~is_lines | (~tail & ~stripped.isin(*SKIPPED_LINES))
     rows = ex.where(keep).select("path", "modificationTime", (F.col("pos") + 1).alias("position"), "mode",
-                                 F.when(is_lines, body).otherwise(F.col("unit")).alias("body"))
+                                 F.when(is_lines, body).otherwise(F.col("unit")).alias("body"), stripped.alias("line"))
     ok = F.when(F.col("mode") == "lines", one_json_value(F.col("body"))).otherwise(F.lit(True))
-    checked = rows.select("path", "modificationTime", "position", "body", ok.alias("ok"))
+    checked = rows.select("path", "modificationTime", "position", "body", "line", ok.alias("ok"))
     return checked.select("path", "modificationTime", "position", "ok",
-                          F.when(F.col("ok"), F.col("body")).alias("record_json"))
+                          F.when(F.col("ok"), F.col("body")).alias("record_json"),
+                          F.when(~F.col("ok"), F.col("line")).alias("failed_text"))
 
 
 def bad_file_status(files: DataFrame) -> DataFrame:

@@ -90,3 +90,17 @@ def test_model_scores_and_holdout(spark, data_dir):
     assert scores.count() == fr.load_customers(spark, data_dir).count()
     auc = ml.holdout_auc(fr.churn_analysis(spark, data_dir))
     assert 0.0 <= auc <= 1.0
+
+
+def test_unreadable_table_is_not_appended_to(spark, data_dir, monkeypatch):
+    from churnflow.sinks import jdbc
+    url, spec = sk.derby_url(), S.TABLE_BY_NAME["payments"]
+    # Made-up payment.
+    row = spark.sql("SELECT 1L AS payment_id, 7 AS customer_id, 'card' AS payment_method, 0 AS payment_failures, "
+                    "false AS discount_applied, DATE'2026-12-03' AS payment_date")
+    assert jdbc.append_batch(spark, row, url, spec, 1, sk.DERBY_PROPS)
+    assert not jdbc.append_batch(spark, row, url, spec, 1, sk.DERBY_PROPS)
+    monkeypatch.setattr(jdbc, "is_readable", lambda *_: False)
+    with pytest.raises(Exception, match="(?i)already exists"):
+        jdbc.append_batch(spark, row, url, spec, 1, sk.DERBY_PROPS)
+    assert jdbc.read_table(spark, url, "payments", sk.DERBY_PROPS).count() == 1

@@ -16,7 +16,7 @@ from ..catalog import spread, stage, table
 from ..functions.flags import truncate_score
 from ..operators import normalize
 from ..operators.parse import feed, parse_messages
-from .load import LoadOptions, plan_load
+from .load import LoadOptions, child_counts, plan_load
 from .view import churn_view_counted, churned_rows, view_rows_per_customer as _view_rows
 
 # Load time used by the batch reports, so that reruns give identical results.
@@ -295,8 +295,8 @@ def churned_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_rows_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, child row counts and the number of view rows they produce."""
-    r = load(spark, data_dir, tables=True)
-    return _view_rows(r.kept, r.children)
+    r = load(spark, data_dir)
+    return _view_rows(r.kept, child_counts(r.decided))
 
 
 # ---- reference SQL (DuckDB dialect) of the reports plain SQL can state ---------------------------

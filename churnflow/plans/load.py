@@ -156,6 +156,12 @@ def child_rows(decided: DataFrame, table: S.TableSpec, opts: LoadOptions, ids: D
     return out.select(*cols)
 
 
+def child_counts(decided: DataFrame) -> DataFrame:
+    """Loaded rows of each customer in every child table, one column per table, counted in one pass."""
+    return decided.where(F.col("status") == S.OK).groupBy("customer_id").agg(
+        *[F.count_if(F.col(n + "__final").isNull()).alias(n) for n in S.CHILD_NAMES])
+
+
 def default_columns(table: S.TableSpec, load_ts) -> list[Column]:
     """Columns the messages never supply: the load time, its date, or a null date."""
     out = []

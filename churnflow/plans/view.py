@@ -48,17 +48,12 @@ def churned_rows(counted: DataFrame) -> DataFrame:
     return counted.where(F.col("churn"))
 
 
-def view_rows_per_customer(customers: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
-    """Per customer, its row count in each child and view_rows = product of max(1, count)."""
-    out = customers.select("customer_id")
+def view_rows_per_customer(customers: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per customer, its row count in each child and view_rows = product of max(1, count). counts: customer_id and
+    one column per child table."""
+    n = {name: F.coalesce(F.col(name), F.lit(0)).cast("bigint") for name in S.CHILD_NAMES}
     product = F.lit(1).cast(DEC)
-    for name in S.CHILD_NAMES:
-        cnt = (children[name].where(F.col("customer_id").isNotNull())
-               .groupBy("customer_id").agg(F.count(F.lit(1)).alias(name)))
-        out = out.join(cnt, "customer_id", "left")
-    cols = []
-    for name in S.CHILD_NAMES:
-        c = F.coalesce(F.col(name), F.lit(0)).cast("bigint")
-        cols.append(c.alias(name))
+    for c in n.values():
         product = product * F.greatest(c, F.lit(1)).cast(DEC)
-    return out.select("customer_id", *cols, product.cast(DEC).alias("view_rows"))
+    return customers.select("customer_id").join(counts, "customer_id", "left").select(
+        "customer_id", *[c.alias(name) for name, c in n.items()], product.cast(DEC).alias("view_rows"))

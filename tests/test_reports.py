@@ -152,6 +152,7 @@ def test_deletions(spark, ctx):
 def test_view_multiplies_repeated_children(spark):
     from churnflow.operators.parse import parse_messages
     from churnflow.plans.load import LoadOptions, plan_load
+    from churnflow.plans.load import child_counts
     from churnflow.plans.view import churn_view_counted, churn_view_rows, view_rows_per_customer
     # Made-up customer sent twice with different usage, so every child has two rows: 2^5 view rows.
     a = b'{"customer_id":5,"personal_info":{"age":30},"usage":{"total_call_minutes":1},"additional_features":{"churn":1}}'
@@ -165,7 +166,7 @@ def test_view_multiplies_repeated_children(spark):
     assert sum(x["copies"] for x in counted) == 32
     assert len(counted) == 2  # the usage minutes differ; everything else repeats
     assert churn_view_rows(r.kept, r.children).count() == 32
-    per = view_rows_per_customer(r.kept, r.children).collect()
+    per = view_rows_per_customer(r.kept, child_counts(r.decided)).collect()
     assert per[0]["view_rows"] == 32 and per[0]["usage_data"] == 2
 
 

@@ -182,6 +182,23 @@ def test_license_scan(spark):
            licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_licenses(spark)).collect()}
     assert got[1][0] == "MIT" and got[2] == (None, ["MIT"])
     assert got[3] == got[4] == got[5] == (None, [])
+    assert got[6] == (None, ["MIT"])
+
+
+def test_whole_licenses_with_titles_and_inside_documents(spark):
+    """The holders named here are made up for the test."""
+    texts = {r["license"]: r["text"] for r in licenses.known_licenses(spark).orderBy(F.length("text")).collect()}  # the longest of each
+    wrapped = lambda t: "\n".join(" * " + line for line in t.split("\n"))
+    bsd = texts["BSD-3-Clause"].replace("the University", "Some Company").replace("THE REGENTS", "SOME COMPANY")
+    rows = [(1, "MIT License\n\nCopyright (c) 2020 Some Body\n\n" + texts["MIT"]), (2, "BSD 3-Clause License\n\n" + bsd),
+            (3, "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n" + texts["GPL-3.0-only"]),
+            (4, "int x;\n" + wrapped(texts["MPL-2.0"]) + "\nint y;"), (5, texts["Unlicense"] + "\n\n" + texts["Zlib"]),
+            (6, "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public "
+                "License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")]
+    got = {r["doc_id"]: (r["license"], list(r["notices"])) for r in
+           licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_licenses(spark)).collect()}
+    assert got == {1: ("MIT", ["MIT"]), 2: ("BSD-3-Clause", ["BSD-3-Clause"]), 3: ("GPL-3.0-only", ["GPL-3.0-only"]),
+                   4: (None, ["MPL-2.0"]), 5: (None, ["Unlicense", "Zlib"]), 6: (None, ["AGPL-3.0-or-later"])}
 
 
 def test_language_model_baseline_and_gain(docs):

@@ -7,8 +7,8 @@ for level after level until one is missing. Frequent n-grams cost a few more bit
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ END = b"\n"  # closes every text and stands before its first word; no word holds
 BASE = 1.4  # ratio between levels
 BITS = 12  # of the filter for each inserted level: about one false answer in a hundred
 HEAD = 300_000  # most frequent words, whose exact counts are sent to the workers (5 MB)
-FILTER_MB = 512  # most that the broadcast filter may take
+FILTER_MB = 512  # most that one filter may take; more word pairs are spread over several, and texts read once for each
 SHARD = 500_000  # inserted levels in one piece of the filter, built by one task
 TUNING = 400  # training texts that interpolation weights are fitted on
 CHUNK = 1_000_000  # tokens counted or scored at once
@@ -90,10 +90,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """(pair, gram, n) of all words, and of the word pairs seen more than once, in `texts` (column text, binary).
+    """(pair, gram, n) of all words and word pairs in `texts` (column text, binary).
     Counts are summed within tasks first, so a frequent word is a few rows in the shuffle."""
     return (texts.mapInArrow(_count, "pair boolean, gram long, n long").groupBy("pair", "gram")
-            .agg(F.sum("n").alias("n")).where("NOT pair OR n > 1"))
+            .agg(F.sum("n").alias("n")))
 
 
 class LogFrequencyFilter:
@@ -141,57 +141,98 @@ class LogFrequencyFilter:
         return found
 
 
+class Counts:
+    """Counts of all words and of one part of the word pairs: those whose hash, in its upper 16 bits, leaves
+    `part` when divided by `parts`."""
+
+    def __init__(self, words: LogFrequencyFilter, pairs: LogFrequencyFilter, part: int, parts: int):
+        self.words, self.pairs, self.part, self.parts = words, pairs, part, parts
+
+    def levels(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For whole texts: the tokens whose pair belongs to this part, and for each of them the levels of the word
+        before, of the word and of the pair."""
+        distinct, back = np.unique(words, return_inverse=True)
+        own = self.words.levels(distinct)[back]
+        before = np.concatenate((own[-1:], own[:-1]))  # every text ends with END, which also stands before the next
+        grams = pair_hashes(words)
+        at = np.arange(len(words)) if self.parts == 1 else np.flatnonzero((grams >> np.uint64(48)) % np.uint64(self.parts) == self.part)
+        pairs, back = np.unique(grams[at], return_inverse=True)
+        return at, before[at], own[at], self.pairs.levels(pairs)[back]
+
+
 class Model:
-    """Interpolated word-pair probabilities, with all counts read from the filter."""
+    """Interpolated word-pair probabilities. They depend on levels alone."""
 
-    def __init__(self, counts: LogFrequencyFilter, tokens: int, once: int, cutoff: int):
-        self.counts, self.tokens, self.cutoff = counts, tokens, cutoff
-        self.below = int(level(np.array([cutoff]))[0]) - 1  # levels that no pair has, so that none is inserted
+    def __init__(self, tokens: int, once: int):
+        self.tokens = tokens
         # A word not seen in training is as likely as all the words seen once were.
         self.unseen = (once + 1) / (tokens + 2)
         self.weights = np.zeros(LEVELS + 1)
 
-    def parts(self, words: np.ndarray, less: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: probability by frequency, probability after the word before, level of that word.
-        `less` takes the text's own occurrence out of the counts."""
-        distinct, back = np.unique(words, return_inverse=True)
-        own = self.counts.levels(distinct)[back]
+    def parts(self, before: np.ndarray, own: np.ndarray, pair: np.ndarray, less: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """For each token: probability by frequency, probability after the word before. `less` takes the text's own
+        occurrence out of the counts."""
         seen = np.maximum(VALUES[own] - less, 0.0)
         alone = np.where(seen > 0, (1 - self.unseen) * seen / max(1, self.tokens), self.unseen)
-        pairs, pair_back = np.unique(pair_hashes(words), return_inverse=True)
-        found = self.counts.levels(pairs)
-        both = VALUES[np.where(found > 0, np.minimum(found + self.below, LEVELS), 0)][pair_back] - less
-        before = np.concatenate((self.counts.levels(np.array([xxhash.xxh64_intdigest(END)], dtype=np.uint64)), own[:-1]))
-        after = np.where(both >= self.cutoff, both, 0.0) / np.maximum(VALUES[before] - less, 1.0)
-        return np.minimum(alone, 1.0), np.minimum(after, 1.0), before
-
-    def fit(self, words: np.ndarray) -> None:
+        after = np.maximum(VALUES[pair] - less, 0.0) / np.maximum(VALUES[before] - less, 1.0)
+        return np.minimum(alone, 1.0), np.minimum(after, 1.0)
+
+    def fit(self, before: np.ndarray, own: np.ndarray, pair: np.ndarray, times: np.ndarray) -> None:
         """Choose, for each level of the word before, how far to trust word pairs: the weight under which the
-        training texts, each occurrence taken out of the counts, are likeliest."""
-        alone, after, before = self.parts(words, less=1)
+        training texts, each occurrence taken out of the counts, are likeliest. `times` tells how often the levels
+        met."""
+        alone, after = self.parts(before, own, pair, less=1)
         grid = np.linspace(0.0, 0.95, 20)
-        gains = np.stack([np.log(w * after + (1 - w) * alone) for w in grid])
+        gains = np.stack([np.log(w * after + (1 - w) * alone) * times for w in grid])
         total = gains.sum(axis=1)
         for at in np.unique(before[before > 0]):
-            own = before == at
             # Few observations lean on what is best over all levels.
-            self.weights[at] = grid[np.argmax(gains[:, own].sum(axis=1) + total * (100 / len(before)))]
+            self.weights[at] = grid[np.argmax(gains[:, before == at].sum(axis=1) + total * (100 / times.sum()))]
 
-    def log10(self, words: np.ndarray) -> np.ndarray:
-        alone, after, before = self.parts(words)
+    def log10(self, before: np.ndarray, own: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        alone, after = self.parts(before, own, pair)
         weight = self.weights[before]
         return np.log10(weight * after + (1 - weight) * alone)
 
 
-_models: dict[str, Model] = {}
+def token_scores(model: Model, counts: Counts, words: np.ndarray) -> np.ndarray:
+    """The log10 probability of each token whose pair is in `counts`, and 0 for the others."""
+    at, *levels = counts.levels(words)
+    out = np.zeros(len(words))
+    out[at] = model.log10(*levels)
+    return out
 
 
-def _score(key: str, sent, head):
+def _tally(sent):
+    """How often the levels of the word before, of the word and of their pair meet in texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _models:
-            _models.clear()
-            _models[key] = sent.value
-        model, (common, counts) = _models[key], head.value
+        texts = (t for batch in batches for t in batch.column(0).to_pylist())
+        for _, words, _ in _tokens(WordHashes(), texts):
+            _, before, own, pair = sent.value.levels(words)
+            met, times = np.unique((before * (LEVELS + 1) + own) * (LEVELS + 1) + pair, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(times)], ["levels", "n"])
+
+    return run
+
+
+def _score_part(model, sent):
+    """What the word pairs of a further part add to the score of each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            done = 0
+            for texts, words, sizes in _tokens(hashes, iter(batch.column(1).to_pylist())):
+                begins = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+                scores = np.add.reduceat(token_scores(model.value, sent.value, words), begins)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[done:done + texts], pa.array(scores)], ["key", "more"])
+                done += texts
+
+    return run
+
+
+def _score(model, sent, head):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, counts = head.value
         row = TaskContext.get().partitionId() << 40
         hashes = WordHashes()
         for batch in batches:
@@ -204,7 +245,7 @@ def _score(key: str, sent, head):
                 rare = np.add.reduceat((~is_common).astype(np.int64), begins)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + texts)), batch.column(0)[done:done + texts], pa.array(sizes),
-                     pa.array(np.add.reduceat(model.log10(words), begins)), pa.array(np.add.reduceat(logs, begins)),
+                     pa.array(np.add.reduceat(token_scores(model.value, sent.value, words), begins)), pa.array(np.add.reduceat(logs, begins)),
                      pa.array(sizes - rare),
                      pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(rare))).astype(np.int32)),
                                               pa.array(words[~is_common].view(np.int64)))],
@@ -215,50 +256,48 @@ def _score(key: str, sent, head):
     return run
 
 
-def train(counts: DataFrame, sample: DataFrame, filter_mb: int = FILTER_MB) -> tuple[Model, int, int, int]:
-    """Build the filter from `count_ngrams` on the executors, and fit the weights on `sample` (column text).
-
-    Also gives the number of tokens, of distinct words, and the least count that at most HEAD words reach. If the filter would take over `filter_mb`, pairs
-    need a higher count to enter it; the weights take that into account."""
-    rounded = F.pow(F.lit(2.0), F.floor(F.log2(F.col("n").cast("double")))).cast("long")
-    table = counts.groupBy("pair", F.when(F.col("n") < 1000, F.col("n")).otherwise(rounded).alias("times")).agg(
-        F.count("*").alias("grams"), F.sum("n").alias("n")).toPandas()
-    words, pairs = table[~table["pair"]], table[table["pair"]]
-    tokens, distinct = int(words["n"].sum()), int(words["grams"].sum())
-
-    def entries(cutoff: int) -> int:
-        own = pairs[pairs["times"] >= cutoff]
-        levels = level(own["times"].to_numpy()) - level(np.array([cutoff]))[0] + 1
-        return int((words["grams"] * level(words["times"].to_numpy())).sum() + (own["grams"] * levels).sum())
-
-    cutoff = 2
-    while cutoff < 1000 and entries(cutoff) * BITS / 8e6 > filter_mb:
-        cutoff += 1
-    shards = max(16, -(-entries(cutoff) // SHARD))
-    below = int(level(np.array([cutoff]))[0]) - 1
+def build_filter(counts: DataFrame, entries: int) -> LogFrequencyFilter:
+    """The filter of n-grams and their counts, built on the executors in pieces."""
+    shards = max(16, -(-entries // SHARD))
 
     def build(rows: pa.Table) -> pa.Table:
         grams = rows["gram"].to_numpy().view(np.uint64)
-        levels = level(rows["n"].to_numpy()) - below * rows["pair"].to_numpy().astype(np.int64)
         return pa.table({"shard": [int(grams[0] % np.uint64(shards))],
-                         "words": pa.array([LogFrequencyFilter.piece(grams, levels)], pa.binary())})
+                         "words": pa.array([LogFrequencyFilter.piece(grams, level(rows["n"].to_numpy()))], pa.binary())})
 
     # The remainder of the unsigned hash, as the readers compute it.
     signed = F.pmod(F.col("gram"), F.lit(shards)) + F.when(F.col("gram") < 0, (1 << 64) % shards).otherwise(0)
-    pieces = (counts.where(~F.col("pair") | (F.col("n") >= cutoff)).withColumn("shard", F.pmod(signed, F.lit(shards)))
-              .groupBy("shard").applyInArrow(build, "shard long, words binary").collect())
-    once = int(words.loc[words["times"] == 1, "grams"].sum())
-    model = Model(LogFrequencyFilter(pieces, shards), tokens, once, cutoff)
-    del pieces
-    for _, own, _ in _tokens(WordHashes(), (bytes(r["text"]) for r in sample.limit(TUNING).collect())):
-        model.fit(own)
-        break
+    return LogFrequencyFilter(counts.select("gram", "n", F.pmod(signed, F.lit(shards)).alias("shard"))
+                              .groupBy("shard").applyInArrow(build, "shard long, words binary").collect(), shards)
+
+
+def train(counts: DataFrame, sample: DataFrame, filter_mb: int = FILTER_MB) -> tuple[Model, list, int, int]:
+    """Build the filters from `count_ngrams` on the executors, and fit the weights on `sample` (column text).
+
+    Gives the model, its `Counts` as broadcasts, the number of distinct words, and the least count that at most HEAD
+    words reach. If the word pairs would take over `filter_mb`, they are spread over several `Counts`."""
+    spark = counts.sparkSession
+    rounded = F.pow(F.lit(2.0), F.floor(F.log2(F.col("n").cast("double")))).cast("long")
+    table = counts.groupBy("pair", F.when(F.col("n") < 1000, F.col("n")).otherwise(rounded).alias("times")).agg(
+        F.count("*").alias("grams"), F.sum("n").alias("n")).toPandas()
+    words, pairs = table[~table["pair"]], table[table["pair"]]
+    entries = lambda own: int((own["grams"] * level(own["times"].to_numpy())).sum())
+    parts = max(1, int(np.ceil(entries(pairs) * BITS / 8e6 / filter_mb)))
+    own, part = build_filter(counts.where("NOT pair"), entries(words)), F.shiftrightunsigned("gram", 48) % parts
+    sent = [spark.sparkContext.broadcast(Counts(own, build_filter(counts.where(F.col("pair") & (part == k)), entries(pairs) // parts), k, parts))
+            for k in range(parts)]
+    model = Model(int(words["n"].sum()), int(words.loc[words["times"] == 1, "grams"].sum()))
+    met = [sample.mapInArrow(_tally(s), "levels long, n long").groupBy("levels").agg(F.sum("n").alias("n")).toPandas() for s in sent]
+    levels, times = (np.concatenate([m[c].to_numpy(dtype=np.int64) for m in met]) for c in ("levels", "n"))
+    if len(levels):
+        model.fit(levels // (LEVELS + 1) ** 2, levels // (LEVELS + 1) % (LEVELS + 1), levels % (LEVELS + 1), times)
     frequent = words.sort_values("times", ascending=False)
     least = frequent.loc[frequent["grams"].cumsum() <= HEAD, "times"].min()
-    return model, tokens, distinct, int(least) if least == least else 2 ** 62
+    return model, sent, int(words["grams"].sum()), int(least) if least == least else 2 ** 62
 
 
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
+                filter_mb: int = FILTER_MB) -> DataFrame:
     """Per row of `docs`: id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     Tokens are the words of the lower-cased text and one end mark. The model learns from the rows where
@@ -266,27 +305,37 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     is the same under exact single-word counts with one added to each. Null and empty texts are one end mark.
     Repeated rows each give a row, an empty table gives none, and columns not named are not read.
 
-    Every training row is counted. Exact counts of the most frequent words go to the workers; those of all
+    Every training row is counted, and every word pair is kept. If the pairs outgrow one filter of `filter_mb`, each
+    further filter reads the texts once more and adds its pairs' share to their scores. Exact counts of the most frequent words go to the workers; those of all
     other words are joined on, which leaves few rows to shuffle."""
     spark = docs.sparkSession
     learn = F.coalesce(training, F.lit(True))
-    rows = docs.select(F.struct(F.col(id_col).alias("id"), (~learn).alias("held_out")).alias("id"),
-                       F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), (~learn).alias("held_out")).alias("id"), text.alias("text"))
     known = rows.where("NOT id.held_out").select("text")
     counts = stage(spark, count_ngrams(known), "ngrams")
     words = counts.where("NOT pair")
     texts = words.where(F.col("gram") == int(np.uint64(xxhash.xxh64_intdigest(END)).view(np.int64))).first()
     share = TUNING / max(1, texts["n"] if texts else 1)
     sample = known.where(F.abs(F.xxhash64("text") / F.lit(2.0 ** 63)) <= share)
-    model, tokens, distinct, least = train(counts, sample)
+    model, sent, distinct, least = train(counts, sample.limit(TUNING), filter_mb)
+    tokens, model = model.tokens, spark.sparkContext.broadcast(model)
     common = words.where(F.col("n") >= least).select("gram", "n").toPandas()
     grams = common["gram"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(grams)
     head = spark.sparkContext.broadcast((grams[order], common["n"].to_numpy(dtype=np.float64)[order]))
+    if len(sent) > 1:
+        rows = rows.withColumn("id", F.struct("id.*", F.md5("text").alias("key")))
     kind = rows.schema["id"].dataType.simpleString()
     scored = stage(spark, rows.mapInArrow(
-        _score(uuid.uuid4().hex, spark.sparkContext.broadcast(model), head),
+        _score(model, sent[0], head),
         f"row long, id {kind}, n_tokens long, score double, logs double, known long, rare array<long>"), "scores")
+    if len(sent) > 1:
+        # Equal texts have equal scores, so one of each is enough.
+        more = [stage(spark, rows.select("id.key", "text").mapInArrow(_score_part(model, s), "key string, more double")
+                      .groupBy("key").agg(F.max("more").alias("more")), "more-scores") for s in sent[1:]]
+        more = reduce(DataFrame.union, more).groupBy("key").agg(F.sum("more").alias("more"))
+        scored = scored.join(more, F.col("id.key") == F.col("key")).withColumn("score", F.col("score") + F.col("more"))
     rare = (scored.select("row", F.explode("rare").alias("gram")).join(words.select("gram", "n"), "gram")
             .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("rare_logs"), F.count("*").alias("rare_known")))
     zero = F.lit(0)

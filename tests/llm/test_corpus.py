@@ -216,6 +216,18 @@ def test_language_model_baseline_and_gain(docs):
     assert all(r["score"] <= 0 for r in got)
 
 
+def test_language_model_keeps_all_word_pairs(spark, docs):
+    count = language_model.count_ngrams(docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text")))
+    tokens = [(t or "").encode().lower().split() + [b"\n"] for _, t in pairs_of(docs)]
+    assert count.where("pair").count() == len({p for t in tokens for p in zip([b"\n", *t], t)})
+    # One filter, and several.
+    one, several = ({(r["doc_id"], r["n_tokens"]): r["score"] for r in language_model.score_texts(docs, F.lit(True), filter_mb=mb).collect()}
+                    for mb in (512, 0.005))
+    assert one.keys() == several.keys()
+    # A filter answers wrongly for one word pair in a hundred, which a short text may show but the sum hardly does.
+    assert math.isclose(sum(one.values()), sum(several.values()), rel_tol=0.01)
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark):
     """Insults and broken texts here are made up for the test."""
     rng, rows, labels = random.Random(4), [], []

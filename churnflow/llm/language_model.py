@@ -25,7 +25,6 @@ BITS = 12  # of the filter for each inserted level: about one false answer in a
 HEAD = 300_000  # most frequent words, whose exact counts are sent to the workers (5 MB)
 FILTER_MB = 512  # most that one filter may take; more word pairs are spread over several, and texts read once for each
 SHARD = 500_000  # inserted levels in one piece of the filter, built by one task
-TUNING = 400  # training texts that interpolation weights are fitted on
 CHUNK = 1_000_000  # tokens counted or scored at once
 REMEMBERED = 500_000
 
@@ -271,8 +270,9 @@ def build_filter(counts: DataFrame, entries: int) -> LogFrequencyFilter:
                               .groupBy("shard").applyInArrow(build, "shard long, words binary").collect(), shards)
 
 
-def train(counts: DataFrame, sample: DataFrame, filter_mb: int = FILTER_MB) -> tuple[Model, list, int, int]:
-    """Build the filters from `count_ngrams` on the executors, and fit the weights on `sample` (column text).
+def train(counts: DataFrame, texts: DataFrame, filter_mb: int = FILTER_MB) -> tuple[Model, list, int, int]:
+    """Build the filters from `count_ngrams` on the executors, and fit the weights on all `texts` (column text,
+    binary), of which only a table of how often levels meet reaches the driver.
 
     Gives the model, its `Counts` as broadcasts, the number of distinct words, and the least count that at most HEAD
     words reach. If the word pairs would take over `filter_mb`, they are spread over several `Counts`."""
@@ -287,7 +287,7 @@ def train(counts: DataFrame, sample: DataFrame, filter_mb: int = FILTER_MB) -> t
     sent = [spark.sparkContext.broadcast(Counts(own, build_filter(counts.where(F.col("pair") & (part == k)), entries(pairs) // parts), k, parts))
             for k in range(parts)]
     model = Model(int(words["n"].sum()), int(words.loc[words["times"] == 1, "grams"].sum()))
-    met = [sample.mapInArrow(_tally(s), "levels long, n long").groupBy("levels").agg(F.sum("n").alias("n")).toPandas() for s in sent]
+    met = [texts.mapInArrow(_tally(s), "levels long, n long").groupBy("levels").agg(F.sum("n").alias("n")).toPandas() for s in sent]
     levels, times = (np.concatenate([m[c].to_numpy(dtype=np.int64) for m in met]) for c in ("levels", "n"))
     if len(levels):
         model.fit(levels // (LEVELS + 1) ** 2, levels // (LEVELS + 1) % (LEVELS + 1), levels % (LEVELS + 1), times)
@@ -306,8 +306,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     Repeated rows each give a row, an empty table gives none, and columns not named are not read.
 
     Every training row is counted, and every word pair is kept. If the pairs outgrow one filter of `filter_mb`, each
-    further filter reads the texts once more and adds its pairs' share to their scores. Exact counts of the most frequent words go to the workers; those of all
-    other words are joined on, which leaves few rows to shuffle."""
+    further filter reads the texts once more and adds its pairs' share to their scores. Exact counts of the most
+    frequent words go to the workers; those of all other words are joined on, which leaves few rows to shuffle."""
     spark = docs.sparkSession
     learn = F.coalesce(training, F.lit(True))
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
@@ -315,10 +315,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     known = rows.where("NOT id.held_out").select("text")
     counts = stage(spark, count_ngrams(known), "ngrams")
     words = counts.where("NOT pair")
-    texts = words.where(F.col("gram") == int(np.uint64(xxhash.xxh64_intdigest(END)).view(np.int64))).first()
-    share = TUNING / max(1, texts["n"] if texts else 1)
-    sample = known.where(F.abs(F.xxhash64("text") / F.lit(2.0 ** 63)) <= share)
-    model, sent, distinct, least = train(counts, sample.limit(TUNING), filter_mb)
+    model, sent, distinct, least = train(counts, known, filter_mb)
     tokens, model = model.tokens, spark.sparkContext.broadcast(model)
     common = words.where(F.col("n") >= least).select("gram", "n").toPandas()
     grams = common["gram"].to_numpy(dtype=np.int64).view(np.uint64)

@@ -228,6 +228,13 @@ def test_language_model_keeps_all_word_pairs(spark, docs):
     assert math.isclose(sum(one.values()), sum(several.values()), rel_tol=0.01)
 
 
+def test_language_model_weights_learn_from_all_texts(spark, monkeypatch):
+    seen, fit = [], language_model.Model.fit
+    monkeypatch.setattr(language_model.Model, "fit", lambda self, *levels: (seen.append(levels[-1].sum()), fit(self, *levels)))
+    language_model.score_texts(spark.range(1000).selectExpr("id AS doc_id", "concat('one two ', id) AS text"), F.lit(True))
+    assert seen == [4000]  # three words and an end mark each
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark):
     """Insults and broken texts here are made up for the test."""
     rng, rows, labels = random.Random(4), [], []

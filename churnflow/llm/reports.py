@@ -7,9 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnflow.catalog import table
+from churnflow.catalog import new_work_dir, table
 from churnflow.llm import (decontaminate, exact_dedup, language_model, licenses, line_dedup, quality, sentencepiece, simhash,
-                           token_counts, toxicity)
+                           token_counts, toxicity, warc)
 
 
 def tokenizer(name: str) -> str:
@@ -73,3 +73,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of each document from its text, its source and its language within the source."""
     return quality.classify_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), F.col("source"), F.col("lang"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back: size and digest of each payload, and the page that a copy refers to."""
+    folder = new_work_dir(spark, "archives")
+    warc.write_archives(table(spark, data_dir, "pages"), folder, segment_bytes=1 << 14, chunk_bytes=1 << 12)
+    found = warc.read_archives(spark, folder)
+    return found.select(warc.page_of(F.col("record_id")).cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        warc.page_of(F.col("refers_to")).cast("long").alias("refers_to"), "intact")

@@ -15,6 +15,7 @@ from .. import schemas as S
 from ..catalog import spread, stage, table
 from ..functions.flags import truncate_score
 from ..operators import normalize
+from ..operators.drift import field_types
 from ..operators.parse import feed, parse_messages
 from .load import LoadOptions, child_counts, plan_load
 from .view import churn_view_counted, churned_rows, view_rows_per_customer as _view_rows
@@ -40,6 +41,11 @@ def keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_feed(spark, data_dir).where(F.col("status") == S.OK)
 
 
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and JSON types that feed records really carry, and how many of their values the record layout loses."""
+    return field_types(parsed_feed(spark, data_dir))
+
+
 # ---- parse-level reports --------------------------------------------------------------------------
 
 def parse_messages_report(spark: SparkSession, data_dir: str) -> DataFrame:

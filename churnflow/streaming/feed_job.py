@@ -26,12 +26,14 @@ from .. import schemas as S
 from ..catalog import spread
 from ..operators.parse import feed, parse_messages
 from ..plans.load import LoadOptions, id_end, id_ranges, plan_load
-from ..sinks.tables import Batch, is_written, read_table, run_concurrently, write_batch
+from ..sinks.compaction import compact
+from ..sinks.tables import Batch, home_of, is_written, read_table, run_concurrently, write_batch
 
 log = logging.getLogger(__name__)
 
 LEDGER = "_batches"
 COUNTS = "_batch_counts"
+STORED = [*S.WRITTEN_TABLES, LEDGER, COUNTS]
 
 Sink = Callable[[DataFrame, str, str, Batch], None]
 
@@ -53,10 +55,11 @@ class FeedLoader:
     load_ts: fixed load time (None = wall clock at a batch's first attempt).
     keep_keyless: load child rows of keyless messages with a null customer_id.
     sink: table writer, (df, root, table, batch) -> None.
+    compact_every: after this many batches the small files of all tables are merged, between two batches.
     """
 
     def __init__(self, spark: SparkSession, target: str, master: DataFrame, load_ts: _dt.datetime | None = None,
-                 keep_keyless: bool = False, topic: str = S.FEED_TOPIC, sink: Sink = parquet_sink):
+                 keep_keyless: bool = False, topic: str = S.FEED_TOPIC, sink: Sink = parquet_sink, compact_every: int | None = None):
         self.spark = spark
         self.target = target
         self.master = master
@@ -64,6 +67,8 @@ class FeedLoader:
         self.keep_keyless = keep_keyless
         self.topic = topic
         self.sink = sink
+        self.compact_every = compact_every
+        self.home = target  # where the current batch is written
         self.own_run = str(uuid.uuid4())
 
     def batch(self, number: int) -> Batch:
@@ -86,7 +91,7 @@ class FeedLoader:
         entry = self.spark.createDataFrame(
             [(self.load_ts or utc_now(), place, id_base, id_end(ranges, id_base))],
             "load_ts timestamp_ntz, place bigint, id_base bigint, id_end bigint")
-        write_batch(entry, self.target, LEDGER, batch)
+        write_batch(entry, self.home, LEDGER, batch)
         return entry.first(), ranges
 
     def stored_customers(self, place: int) -> DataFrame:
@@ -111,6 +116,7 @@ class FeedLoader:
 
     def process(self, batch_df: DataFrame, batch_id: int) -> dict:
         batch = self.batch(batch_id)
+        self.home = home_of(self.spark, self.target)
         parsed = self.prepare(batch_df).persist()
         if parsed.isEmpty():
             parsed.unpersist()
@@ -132,6 +138,10 @@ class FeedLoader:
                 for df in cached:
                     df.unpersist()
                 ranges.unpersist()
+            if home_of(self.spark, self.target) != self.home:
+                raise RuntimeError(f"batch {batch}: the tables were compacted while it was written; it has to run again")
+            if self.compact_every and (entry["place"] + 1) % self.compact_every == 0:
+                compact(self.spark, self.target, STORED, LEDGER)
             return counts
         finally:
             parsed.unpersist()
@@ -144,7 +154,7 @@ class FeedLoader:
         later[S.ERRORS_TABLE] = result.errors
         failures = {}
         for tables in ({"customers": result.customers}, later):
-            failures |= run_concurrently({name: (lambda df=df, name=name: self.sink(df, self.target, name, batch))
+            failures |= run_concurrently({name: (lambda df=df, name=name: self.sink(df, self.home, name, batch))
                                           for name, df in tables.items()})
         for name, e in failures.items():
             log.error("batch %s: writing %s failed: %s", batch, name, e)
@@ -164,7 +174,7 @@ class FeedLoader:
         rows = [("messages", agg["messages"]), ("parsed", agg["parsed"]), ("keyed", agg["keyed"])]
         rows += [(r["table_name"], r["rows_written"]) for r in stream_totals(result, self.keep_keyless).collect()]
         df = spark.createDataFrame(rows, "measure string, value bigint")
-        write_batch(df, self.target, COUNTS, batch)
+        write_batch(df, self.home, COUNTS, batch)
 
 
 # The main job starts a batch every 10 seconds; the sibling job runs as soon as the previous batch ends.

@@ -62,7 +62,7 @@ def lenient_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_autodetect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of every selected file by its layout (array, object or lines), with sent or failed status."""
-    return L.json_autodetect(selected(spark, data_dir)).select("path", "position", "ok", "record_json")
+    return L.json_autodetect(selected(spark, data_dir), L.BALANCE_BYTES).select("path", "position", "ok", "record_json")
 
 
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..catalog import stage
 from ..functions.json_spans import array_elements as split_json_array
 from ..functions.text import is_utf8, lenient_clean, strip_ws
+from . import large_arrays
 
 JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 # Closing element appended to a text before the strict parse; written with escapes that real
@@ -145,11 +147,37 @@ def json_object_record(files: DataFrame) -> DataFrame:
     return object_records(_whole(files)).select("path", "record_json")
 
 
+def large_array_records(files: DataFrame, block_bytes: int = large_arrays.BLOCK_BYTES) -> DataFrame:
+    """Elements of files that are exactly one JSON array, each file cut by many tasks: path, modificationTime, position,
+    record_json. An empty array gives one row without a record, which tells it from files that are no array."""
+    whole = readable(files).select("path", strip_ws(F.col("text")).alias("text"))
+    found = stage(files.sparkSession, large_arrays.array_elements(whole, block_bytes), "array-elements")
+    wrong = F.count_if(~one_json_value(F.col("body")))
+    arrays = found.groupBy("path").agg(wrong.alias("wrong"), F.count("*").alias("n"), F.max("body").alias("last"))
+    arrays = arrays.where("wrong = 0 OR n = 1 AND last = ''").select("path")
+    return found.join(arrays, "path").join(files.select("path", "modificationTime"), "path").select(
+        "path", "modificationTime", F.col("position").cast("int").alias("position"), F.when(F.col("body") != "", F.col("body")).alias("record_json"))
+
+
 def json_autodetect(files: DataFrame, balance_bytes: int | None = None) -> DataFrame:
     """Per file: one array -> its elements, one object -> itself, another single value -> nothing,
     anything else -> lenient lines. Output: path, modificationTime, position, ok, record_json,
     and failed_text, a line that is no record.
 
+    balance_bytes: files at least this large do not stay with the task that read them: arrays are cut by many tasks,
+    and the lines of other files are distributed before they are checked."""
+    size = F.coalesce(F.col("length"), F.lit(0))
+    if balance_bytes is None or files.where(size >= balance_bytes).isEmpty():
+        return _detect(files)
+    large = stage(files.sparkSession, large_array_records(files.where(size >= balance_bytes)), "large-arrays")
+    rest = _detect(files.join(large.select("path").distinct(), "path", "left_anti").select(files.columns), balance_bytes)
+    return rest.unionByName(large.where("record_json IS NOT NULL").select(
+        "path", "modificationTime", "position", F.lit(True).alias("ok"), "record_json", F.lit(None).cast("string").alias("failed_text")))
+
+
+def _detect(files: DataFrame, balance_bytes: int | None = None) -> DataFrame:
+    """json_autodetect for files that one task can hold.
+
     One pass over each file: the file is classified once, turned into an array of units (array
     elements, the object, or its lines) and exploded; every unit's check is a projection.
     balance_bytes: files at least this large have their units hash-distributed before the checks,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +49,17 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def number_rows(df: DataFrame, order: list[Column | str], name: str) -> DataFrame:
+    """`df` with a column `name` that counts its rows from 0 in the given order, which must be total.
+
+    Rows are dealt to range partitions and sorted there; each partition then counts on from the sizes of those before it.
+    No task sorts the whole table, and only one row per partition is brought together."""
+    per_task = (1 << 33) - 1  # monotonically_increasing_id keeps the row's place within its partition in the low 33 bits
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().bitwiseAND(F.lit(per_task)).alias("_at"))
+    placed = stage(df.sparkSession, placed, "numbered")
+    before = F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = placed.groupBy("_part").count().select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    return placed.join(F.broadcast(sizes), "_part").withColumn(name, F.col("_before") + F.col("_at")).drop("_part", "_at", "_before")

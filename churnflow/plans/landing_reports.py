@@ -6,16 +6,16 @@ customer_master for the loads. The folder itself is `LANDING_FOLDER` unless give
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..catalog import spread, stage, table
+from ..catalog import new_work_dir, number_rows, spread, stage, table
 from ..operators.parse import parse_messages
 from ..sinks.kafka import send
+from ..sinks.tables import row_counts
 from ..sources import landing as L
-from .feed_reports import AS_OF, stream_totals
-from .load import LoadOptions, plan_load
+from .feed_reports import AS_OF
 
 LANDING_FOLDER = "/landing/telecom/inbox"
 
@@ -95,44 +95,38 @@ def landing_to_topic(spark: SparkSession, data_dir: str, topic: str = "telco.lan
 
 # ---- landing folder into the six tables ----------------------------------------------------------
 
-def landing_messages(records: DataFrame) -> DataFrame:
+def landing_messages(records: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Auto-detected records as feed messages: partition = the file's place in arrival order,
     offset = position in the file, timestamp = the file's modification time. Failed lines keep
     their text and are flagged, so they are quarantined as malformed_json.
 
-    The file numbering is a window over one row per file (the listing, which Spark's file index
-    already holds on the driver), never over records."""
-    files = records.select("path", "modificationTime").distinct()
-    numbered = files.withColumn("partition", (F.row_number().over(Window.orderBy("modificationTime", "path"))
-                                              - 1).cast("int"))
-    j = records.join(numbered, ["path", "modificationTime"])
-    return j.select("partition", F.col("position").cast("bigint").alias("offset"),
-                    F.col("modificationTime").alias("timestamp"),
+    files: the listing that the records come from; without it, the files are taken from the records."""
+    listing = (records if files is None else files).select("path", "modificationTime").distinct()
+    numbered = number_rows(listing, ["modificationTime", "path"], "place")
+    same_file = [F.col("r.path") == F.col("f.path"), F.col("r.modificationTime").eqNullSafe(F.col("f.modificationTime"))]
+    j = records.alias("r").join(numbered.alias("f"), same_file)
+    return j.select(F.col("place").cast("int").alias("partition"), F.col("position").cast("bigint").alias("offset"),
+                    F.col("r.modificationTime").alias("timestamp"),
                     F.encode(F.coalesce("record_json", "failed_text"), "UTF-8").alias("value"),
                     (~F.col("ok")).alias("failed_line"))
 
 
-def parse_landing(records: DataFrame) -> DataFrame:
+def parse_landing(records: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Landing records parsed like feed messages; lines the auto-detect failed become malformed_json."""
-    parsed = parse_messages(landing_messages(records))
+    parsed = parse_messages(landing_messages(records, files))
     bad = F.col("failed_line")
     cols = [F.when(bad, F.lit(S.MALFORMED_JSON)).otherwise(F.col("status")).alias("status")]
     cols += [F.when(~bad, F.col(n)).alias(n) for n in S.LEAF_NAMES]
     return parsed.select("partition", "offset", "timestamp", "value", *cols)
 
 
-def landing_load(spark: SparkSession, data_dir: str, load_ts=AS_OF):
-    """The main load over the landing folder as one batch; records are detected and parsed once
-    into a staged table, as the feed is."""
-    recs = L.json_autodetect(selected(spark, data_dir), balance_bytes=L.BALANCE_BYTES)
-    parsed = stage(spark, parse_landing(recs), "parsed-landing")
-    return plan_load(parsed, table(spark, data_dir, "customer_master"), LoadOptions(load_ts=load_ts),
-                     materialize=lambda df, label: stage(spark, df, label))
-
-
 def landing_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """rows_written per table when the landing folder is loaded like the feed, as one batch."""
-    return stream_totals(landing_load(spark, data_dir))
+    """Load the landing folder into new tables as one batch, and return the rows written per table."""
+    from ..streaming.feed_job import LandingLoader
+    target = new_work_dir(spark, "tables")
+    loader = LandingLoader(spark, target, table(spark, data_dir, "customer_master"), LANDING_FOLDER, load_ts=AS_OF)
+    loader.process(table(spark, data_dir, "landing_files"), 0)
+    return row_counts(spark, target, S.WRITTEN_TABLES)
 
 
 # ---- reference SQL (DuckDB dialect) -------------------------------------------------------------

@@ -220,6 +220,13 @@ def bad_file_status(files: DataFrame) -> DataFrame:
     return file_status(files).select("path", "length", "status")
 
 
+def load_status(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per file: path, status (empty, not_utf8 or ok), and its records sent and failed. records: from json_autodetect."""
+    found = records.groupBy("path").agg(F.count_if("ok").alias("sent"), F.count_if(~F.col("ok")).alias("failed"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("sent", "failed")]
+    return file_status(files).select("path", "status").join(found, "path", "left").select("path", "status", *counts)
+
+
 def file_load_report(files: DataFrame) -> DataFrame:
     """Per (path, mode): sent and failed records and the file status, for both loaders."""
     st = file_status(files).select("path", "status")

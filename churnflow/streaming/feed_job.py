@@ -23,17 +23,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas as S
-from ..catalog import spread
+from ..catalog import spread, stage
 from ..operators.parse import feed, parse_messages
 from ..plans.load import LoadOptions, id_end, id_ranges, plan_load
 from ..sinks.compaction import compact
 from ..sinks.tables import Batch, home_of, is_written, read_table, run_concurrently, write_batch
+from ..sources import landing
 
 log = logging.getLogger(__name__)
 
 LEDGER = "_batches"
 COUNTS = "_batch_counts"
-STORED = [*S.WRITTEN_TABLES, LEDGER, COUNTS]
+FILES = "_files"
+STORED = [*S.WRITTEN_TABLES, LEDGER, COUNTS, FILES]
 
 Sink = Callable[[DataFrame, str, str, Batch], None]
 
@@ -114,12 +116,16 @@ class FeedLoader:
         msgs = feed(spread(batch_df), self.topic).select("partition", "offset", "timestamp", "value")
         return parse_messages(msgs)
 
+    def note_sources(self, batch: Batch) -> None:
+        """Keep a record of what a batch was read from. Messages carry their own place, so there is none to keep."""
+
     def process(self, batch_df: DataFrame, batch_id: int) -> dict:
         batch = self.batch(batch_id)
         self.home = home_of(self.spark, self.target)
         parsed = self.prepare(batch_df).persist()
         if parsed.isEmpty():
             parsed.unpersist()
+            self.note_sources(batch)
             return {}
         try:
             entry, ranges = self._ledger_entry(batch, parsed)
@@ -134,6 +140,7 @@ class FeedLoader:
             try:
                 counts = self._write_all(result, batch)
                 self._write_counts(parsed, result, batch)
+                self.note_sources(batch)
             finally:
                 for df in cached:
                     df.unpersist()
@@ -204,7 +211,8 @@ def run_available(source: DataFrame, loader: FeedLoader, checkpoint: str) -> Non
 
 class LandingLoader(FeedLoader):
     """foreachBatch handler of a file stream over the landing folder: each new file's records
-    are loaded exactly as feed messages are (failed lines quarantined as malformed_json)."""
+    are loaded exactly as feed messages are (failed lines quarantined as malformed_json). The table
+    `_files` tells for each file whether it could be read, and its records sent and failed."""
 
     def __init__(self, spark: SparkSession, target: str, master: DataFrame, folder: str, **kw):
         super().__init__(spark, target, master, **kw)
@@ -212,9 +220,13 @@ class LandingLoader(FeedLoader):
 
     def prepare(self, batch_df: DataFrame) -> DataFrame:
         from ..plans.landing_reports import parse_landing
-        from ..sources.landing import BALANCE_BYTES, json_autodetect, select_json_files
-        files = spread(select_json_files(batch_df, self.folder))
-        return parse_landing(json_autodetect(files, balance_bytes=BALANCE_BYTES))
+        self.files = spread(landing.select_json_files(batch_df, self.folder))
+        found = landing.json_autodetect(self.files, balance_bytes=landing.BALANCE_BYTES)
+        self.records = stage(self.spark, found, "landing-records")  # read to number files, to parse and to count
+        return parse_landing(self.records, self.files)
+
+    def note_sources(self, batch: Batch) -> None:
+        parquet_sink(landing.load_status(self.files, self.records), self.home, FILES, batch)
 
 
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

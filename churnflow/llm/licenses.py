@@ -79,7 +79,8 @@ SPELLINGS = [(r"\b(sub)?licen[cs](e[ds]?|ing|ees?|ors?)\b", "$1licens$2"), (r"\b
 #: Every text that a spelling changes holds one of these.
 SPELLED = ["licen", "merchantib", "infringement", "copyright", "https", "contributors", "provided", "liable", "franklin", "temple"]
 
-#: What may stand beside a licence in a document that is nothing else: its title.
+#: What may stand beside a licence in a document that is nothing else: its title, of so many words at most.
+TITLE_WORDS = 60
 TITLE = (r"^((the|a|this|software|is|under|mit|expat|x11|isc|new|modified|revised|simplified|original|bsd|zero|zlib|boost|artistic|preamble|"
          r"apache|mozilla|gnu|lesser|library|affero|general|public|free|documentation|unlicens\w*|licens\w*|creative|commons|legal|code|cc0|"
          r"universal|all|rights|reserved|version|v?[0-9]+|clause|january|february|june|november|august|th|17th|http|www|apache|opensource|fsf|org|for|more|information|please|refer|to|"
@@ -153,7 +154,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
 
     start = F.struct(F.col("text").alias("rest"), F.array().cast("array<string>").alias("found"))
     rows = rows.withColumn("long", F.aggregate("sought", start, take))
-    title = F.trim(F.regexp_replace("long.rest", " +", " ")).rlike(TITLE)
+    beside = F.trim(F.regexp_replace("long.rest", " +", " "))
+    # A pattern that repeats a group needs stack for every word, so it only sees texts short enough for a title.
+    title = F.when(F.size(F.split(beside, " ")) <= TITLE_WORDS, beside.rlike(TITLE)).otherwise(False)
     alone = F.when(F.size("long.found") > 0, (F.size(F.array_distinct("long.found")) == 1) & title).otherwise(False)
     part = lambda whole, digest, license: F.struct(whole.alias("whole"), digest.alias("digest"), license.alias("license"))
     none = F.lit(None).cast("string")

@@ -185,6 +185,13 @@ def test_license_scan(spark):
     assert got[6] == (None, ["MIT"])
 
 
+def test_license_before_a_long_table_of_numbers(spark):
+    text = "MIT License\n\n" + licenses.LICENSES[0][1]
+    rows = [(1, text), (2, text + "\n" + " ".join(map(str, range(100_000))))]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_licenses(spark)).collect()
+    assert {r.doc_id: (r.license, list(r.notices)) for r in got} == {1: ("MIT", ["MIT"]), 2: (None, ["MIT"])}
+
+
 def test_whole_licenses_with_titles_and_inside_documents(spark):
     """The holders named here are made up for the test."""
     texts = {r["license"]: r["text"] for r in licenses.known_licenses(spark).orderBy(F.length("text")).collect()}  # the longest of each

@@ -28,6 +28,12 @@ _DOUBLE_TEXT = T.StructType([
                                       if isinstance(t, T.DoubleType)]))
     for name, leaves in S.RECORD_STRUCTS if any(isinstance(t, T.DoubleType) for _, t in leaves)])
 
+# Text leaves read as numbers: only a bare NaN or Infinity among those that look like one is not null.
+_TEXT_NUMBER = T.StructType([
+    T.StructField(name, T.StructType([T.StructField(n, T.DoubleType()) for n, t in leaves if isinstance(t, T.StringType)]))
+    for name, leaves in S.RECORD_STRUCTS if any(isinstance(t, T.StringType) for _, t in leaves)])
+_QUOTED_NUMBERS = ['"NaN"', '"Infinity"', '"-Infinity"']
+
 _TEXTUAL = T.StructType([T.StructField(f.name, T.StringType()) for f in S.RECORD_SCHEMA.fields]
                         + [T.StructField(_CORRUPT, T.StringType())])
 
@@ -48,6 +54,15 @@ def number_leaf(d: Column, text: Column, leaf: str) -> Column:
         .otherwise(v)
 
 
+def text_leaf(d: Column, text: Column, leaf: str) -> Column:
+    """A text leaf. Spark quotes a bare NaN or Infinity when it reads it as text; it becomes its JSON text again. A
+    JSON string that holds the quotes itself is no number in the second parse, and stays."""
+    struct, _ = S.LEAVES[leaf]
+    v = d[struct][leaf]
+    as_number = F.from_json(text, _TEXT_NUMBER, JSON_OPTIONS)[struct][leaf]
+    return F.when(v.isin(*_QUOTED_NUMBERS) & as_number.isNotNull(), F.translate(v, '"', "")).otherwise(v)
+
+
 def classify(value: Column, text: Column, d: Column) -> Column:
     """Parse status of one payload: empty_payload, malformed_json, missing_key or ok."""
     starts_object = text.rlike(r"\A[ \t\n\r]*\{")
@@ -58,6 +73,9 @@ def classify(value: Column, text: Column, d: Column) -> Column:
             .otherwise(F.lit(S.OK)))
 
 
+_LEAF_READERS = {T.DoubleType: number_leaf, T.StringType: text_leaf}
+
+
 def parse_messages(frame: DataFrame, keep: list[str] | None = None, value_col: str = "value") -> DataFrame:
     """Add `status` and the 24 leaves to a frame holding a binary payload column.
 
@@ -75,8 +93,7 @@ def parse_messages(frame: DataFrame, keep: list[str] | None = None, value_col: s
     d = F.col("_d")
     text = value.cast("string")
     fields = [classify(value, text, d).alias("status")]
-    fields += [(number_leaf(d, text, n) if isinstance(S.LEAVES[n][1], T.DoubleType) else leaf_of(d, n)).alias(n)
-               for n in S.LEAF_NAMES]
+    fields += [_LEAF_READERS.get(type(S.LEAVES[n][1]), lambda d, _, leaf: leaf_of(d, leaf))(d, text, n).alias(n) for n in S.LEAF_NAMES]
     generated = parsed.select(*keep, value, F.inline(F.array(F.struct(*fields))))
     usable = F.col("status").isin(S.OK, S.MISSING_KEY)
     leaves = [F.when(usable, F.col(n)).alias(n) for n in S.LEAF_NAMES]

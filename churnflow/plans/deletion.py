@@ -20,9 +20,8 @@ TABLES = [t.name for t in S.TABLES]
 
 
 def requested_keys(requests: DataFrame) -> DataFrame:
-    """Distinct non-null customer ids named by deletion requests."""
-    return requests.select(F.col("customer_id").cast("int").alias("customer_id")).where(
-        F.col("customer_id").isNotNull()).distinct()
+    """Distinct non-null customer ids named by deletion requests, also those beyond the 32 bits of stored ids."""
+    return requests.select("customer_id").where("customer_id IS NOT NULL").distinct()
 
 
 def write_version(tables: dict[str, DataFrame], root: str) -> None:

@@ -4,7 +4,8 @@ A customer with k rows in each child has k^5 view rows, so the view is returned
 form: one row per distinct view row with `copies`, its multiplicity. Each child is first reduced
 to its distinct view columns per customer with a row count (a partial aggregate), and the
 reduced children are joined to the customers; copies is the product of the counts. The joins all
-share the key, so the customers side is shuffled once and keeps its partitioning.
+share the key, so the customers side is shuffled once and keeps its partitioning. A product of more
+than 38 digits is null.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def churn_view_counted(customers: DataFrame, children: dict[str, DataFrame]) ->
         reduced = (children[name].where(F.col("customer_id").isNotNull())
                    .groupBy("customer_id", *cols).agg(F.count(F.lit(1)).alias("n_" + name)))
         out = out.join(reduced, "customer_id", "left")
-        copies = copies * F.coalesce(F.col("n_" + name), F.lit(1)).cast(DEC)
+        copies = F.try_multiply(copies, F.coalesce(F.col("n_" + name), F.lit(1)).cast(DEC))
     return out.select(*[c for c, _ in S.VIEW_COLUMNS], copies.cast(DEC).alias("copies"))
 
 
@@ -54,6 +55,6 @@ def view_rows_per_customer(customers: DataFrame, counts: DataFrame) -> DataFrame
     n = {name: F.coalesce(F.col(name), F.lit(0)).cast("bigint") for name in S.CHILD_NAMES}
     product = F.lit(1).cast(DEC)
     for c in n.values():
-        product = product * F.greatest(c, F.lit(1)).cast(DEC)
+        product = F.try_multiply(product, F.greatest(c, F.lit(1)).cast(DEC))
     return customers.select("customer_id").join(counts, "customer_id", "left").select(
         "customer_id", *[c.alias(name) for name, c in n.items()], product.cast(DEC).alias("view_rows"))

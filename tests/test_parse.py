@@ -43,6 +43,7 @@ def test_edge_payloads(spark):
         (b'{"customer_id":1,"personal_info":{"age":"x","gender":"F"}}', "ok"),
         (b'{"customer_id":1,"payments":{"discount_applied":NaN}}', "ok"),
         (b'{"customer_id":1,"payments":{"discount_applied":"NaN"},"usage":{"data_usage_gb":-Infinity}}', "ok"),
+        (b'{"customer_id":1,"personal_info":{"gender":NaN,"location":"\\"NaN\\""},"payments":{"payment_method":-Infinity}}', "ok"),
     ]
     df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "offset bigint, value binary")
     got = {r["offset"]: r for r in parse_messages(df).collect()}
@@ -53,3 +54,4 @@ def test_edge_payloads(spark):
     assert got[18]["discount_applied"] != got[18]["discount_applied"]  # NaN
     assert got[19]["discount_applied"] is None and got[19]["data_usage_gb"] == float("-inf")
     assert classify(cases[19][0])[1]["discount_applied"] is None
+    assert (got[20]["gender"], got[20]["location"], got[20]["payment_method"]) == ("NaN", '"NaN"', "-Infinity")

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnflow import schemas as S
+from churnflow.catalog import table
 from churnflow.plans import deletion as dl
 from churnflow.plans import feed_reports as fr
+from churnflow.plans.customer_reports import erased_customer_traces
+from churnflow.plans.view import view_rows_per_customer
 from tests.brute import CHILDREN, classify, conform_reason, load_model, same, trunc_int
 
 
@@ -183,3 +186,22 @@ def test_cascade_delete_twice_removes_nothing_more(spark, data_root):
     # the version read is left as it was
     assert spark.read.parquet(f"{work}/v1/customers").count() == first["customers"]["rows_left"] + \
         first["customers"]["rows_removed"]
+
+
+def test_requests_for_ids_that_no_customer_can_have(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    requests = table(spark, data_dir, "deletion_requests")
+    before = {r.table_name: tuple(r) for r in dl.cascade_delete_customers(spark, data_dir).collect()}
+    wide = requests.limit(1).withColumn("customer_id", F.lit(3_000_000_000)).withColumn("request_id", F.lit(-1).cast("bigint"))
+    requests.unionByName(wide).write.parquet(f"{scratch}/deletion_requests.parquet")
+    for name in ("customer_messages", "customer_master", "landing_files"):
+        table(spark, data_dir, name).write.parquet(f"{scratch}/{name}.parquet")
+    assert {r.table_name: tuple(r) for r in dl.cascade_delete_customers(spark, scratch).collect()} == before
+    traces = erased_customer_traces(spark, scratch).where("customer_id = 3000000000").collect()
+    assert [tuple(r) for r in traces] == [(3_000_000_000, 0, 0, 0)]
+
+
+def test_view_products_beyond_38_digits_are_null(spark):
+    counts = spark.createDataFrame([(1, *[10 ** 8] * 5), (2, *[10] * 5)], "customer_id int, " + ", ".join(f"{n} bigint" for n in S.CHILD_NAMES))
+    rows = view_rows_per_customer(counts, counts).collect()
+    assert {r.customer_id: r.view_rows for r in rows} == {1: None, 2: 10 ** 5}

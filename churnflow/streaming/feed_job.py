@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import schemas as S
 from ..catalog import spread, stage
 from ..operators.parse import feed, parse_messages
-from ..plans.load import LoadOptions, id_end, id_ranges, plan_load
+from ..plans.load import LoadOptions, LoadResult, id_end, id_ranges, plan_load
 from ..sinks.compaction import compact
 from ..sinks.tables import Batch, home_of, is_written, read_table, run_concurrently, write_batch
 from ..sources import landing
@@ -35,7 +35,8 @@ log = logging.getLogger(__name__)
 LEDGER = "_batches"
 COUNTS = "_batch_counts"
 FILES = "_files"
-STORED = [*S.WRITTEN_TABLES, LEDGER, COUNTS, FILES]
+VIEW = "_churn_view"
+STORED = [*S.WRITTEN_TABLES, LEDGER, COUNTS, FILES, VIEW]
 
 Sink = Callable[[DataFrame, str, str, Batch], None]
 
@@ -96,16 +97,21 @@ class FeedLoader:
         write_batch(entry, self.home, LEDGER, batch)
         return entry.first(), ranges
 
-    def stored_customers(self, place: int) -> DataFrame:
-        """Customers stored before the batch at `place`: the master plus earlier batches' new rows."""
+    def earlier(self, table: str, place: int) -> DataFrame | None:
+        """Rows of a table that batches before the one at `place` wrote; None if there are none yet."""
+        rows = read_table(self.spark, self.target, table)
+        if rows is None:
+            return None
+        before = read_table(self.spark, self.target, LEDGER).where(F.col("place") < place).select("run", "batch_id")
+        return rows.join(before, ["run", "batch_id"], "left_semi")
+
+    def stored_customers(self, place: int, parsed: DataFrame) -> DataFrame:
+        """Customers stored before the batch at `place`: the master plus earlier batches' new rows. At least those
+        that `parsed`, the batch's messages, name."""
         base = self.master.select(F.col("customer_id").cast("int").alias("customer_id"), F.col("age").cast("int"),
                                   "gender", "location", F.col("created_at").cast("timestamp_ntz"))
-        customers = read_table(self.spark, self.target, "customers")
-        if customers is not None:
-            before = read_table(self.spark, self.target, LEDGER).where(F.col("place") < place).select("run", "batch_id")
-            earlier = customers.join(before, ["run", "batch_id"], "left_semi")
-            base = base.unionByName(earlier.select("customer_id", "age", "gender", "location", "created_at"))
-        return base
+        customers = self.earlier("customers", place)
+        return base if customers is None else base.unionByName(customers.select(base.columns))
 
     # -- one batch ------------------------------------------------------------------------------
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
@@ -116,8 +122,8 @@ class FeedLoader:
         msgs = feed(spread(batch_df), self.topic).select("partition", "offset", "timestamp", "value")
         return parse_messages(msgs)
 
-    def note_sources(self, batch: Batch) -> None:
-        """Keep a record of what a batch was read from. Messages carry their own place, so there is none to keep."""
+    def finish(self, batch: Batch, place: int | None, result: LoadResult | None) -> None:
+        """What is left to do once a batch's tables are written; without messages, place and result are None."""
 
     def process(self, batch_df: DataFrame, batch_id: int) -> dict:
         batch = self.batch(batch_id)
@@ -125,7 +131,7 @@ class FeedLoader:
         parsed = self.prepare(batch_df).persist()
         if parsed.isEmpty():
             parsed.unpersist()
-            self.note_sources(batch)
+            self.finish(batch, None, None)
             return {}
         try:
             entry, ranges = self._ledger_entry(batch, parsed)
@@ -136,11 +142,11 @@ class FeedLoader:
                 cached.append(df.persist())
                 return cached[-1]
 
-            result = plan_load(parsed, self.stored_customers(entry["place"]), opts, ids=ranges, materialize=keep)
+            result = plan_load(parsed, self.stored_customers(entry["place"], parsed), opts, ids=ranges, materialize=keep)
             try:
                 counts = self._write_all(result, batch)
                 self._write_counts(parsed, result, batch)
-                self.note_sources(batch)
+                self.finish(batch, entry["place"], result)
             finally:
                 for df in cached:
                     df.unpersist()
@@ -225,7 +231,7 @@ class LandingLoader(FeedLoader):
         self.records = stage(self.spark, found, "landing-records")  # read to number files, to parse and to count
         return parse_landing(self.records, self.files)
 
-    def note_sources(self, batch: Batch) -> None:
+    def finish(self, batch: Batch, place: int | None, result: LoadResult | None) -> None:
         parquet_sink(landing.load_status(self.files, self.records), self.home, FILES, batch)
 
 

@@ -21,17 +21,12 @@ _CORRUPT = "_corrupt_record"
 JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 _TYPED = T.StructType(list(S.RECORD_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
-# Double leaves read as text: a JSON number NaN or Infinity comes out quoted ("NaN"), a JSON string
-# "NaN" unquoted. Spark's double parse accepts both, but only the number is a number.
-_DOUBLE_TEXT = T.StructType([
-    T.StructField(name, T.StructType([T.StructField(n, T.StringType()) for n, t in leaves
-                                      if isinstance(t, T.DoubleType)]))
-    for name, leaves in S.RECORD_STRUCTS if any(isinstance(t, T.DoubleType) for _, t in leaves)])
-
-# Text leaves read as numbers: only a bare NaN or Infinity among those that look like one is not null.
-_TEXT_NUMBER = T.StructType([
-    T.StructField(name, T.StructType([T.StructField(n, T.DoubleType()) for n, t in leaves if isinstance(t, T.StringType)]))
-    for name, leaves in S.RECORD_STRUCTS if any(isinstance(t, T.StringType) for _, t in leaves)])
+# Double leaves read as text, and text leaves as numbers. A bare NaN or Infinity is a number, the string "NaN" is not, but
+# Spark's double parse accepts both, and its text parse quotes both. Each kind of leaf is told apart by the other parse.
+_OTHER = {T.DoubleType: T.StringType(), T.StringType: T.DoubleType()}
+_SWAPPED = T.StructType([
+    T.StructField(name, T.StructType([T.StructField(n, _OTHER[type(t)]) for n, t in leaves if type(t) in _OTHER]))
+    for name, leaves in S.RECORD_STRUCTS])
 _QUOTED_NUMBERS = ['"NaN"', '"Infinity"', '"-Infinity"']
 
 _TEXTUAL = T.StructType([T.StructField(f.name, T.StringType()) for f in S.RECORD_SCHEMA.fields]
@@ -43,24 +38,21 @@ def leaf_of(d: Column, leaf: str) -> Column:
     return d[leaf] if struct is None else d[struct][leaf]
 
 
-def number_leaf(d: Column, text: Column, leaf: str) -> Column:
-    """A double leaf, null when it was a JSON string such as "NaN" or "Infinity" rather than a number.
-    The second parse runs only for rows whose value is NaN or infinite."""
+def number_leaf(d: Column, other: Column, leaf: str) -> Column:
+    """A double leaf, null when it was a JSON string such as "NaN" or "Infinity" rather than a number."""
     struct, _ = S.LEAVES[leaf]
     v = d[struct][leaf]
     special = F.isnan(v) | (v == F.lit(float("inf"))) | (v == F.lit(float("-inf")))
-    as_text = F.from_json(text, _DOUBLE_TEXT, JSON_OPTIONS)[struct][leaf]
-    return F.when(special & ~F.coalesce(as_text.startswith('"'), F.lit(False)), F.lit(None).cast("double")) \
-        .otherwise(v)
+    quoted = F.coalesce(other[struct][leaf].startswith('"'), F.lit(False))
+    return F.when(special & ~quoted, F.lit(None).cast("double")).otherwise(v)
 
 
-def text_leaf(d: Column, text: Column, leaf: str) -> Column:
+def text_leaf(d: Column, other: Column, leaf: str) -> Column:
     """A text leaf. Spark quotes a bare NaN or Infinity when it reads it as text; it becomes its JSON text again. A
     JSON string that holds the quotes itself is no number in the second parse, and stays."""
     struct, _ = S.LEAVES[leaf]
     v = d[struct][leaf]
-    as_number = F.from_json(text, _TEXT_NUMBER, JSON_OPTIONS)[struct][leaf]
-    return F.when(v.isin(*_QUOTED_NUMBERS) & as_number.isNotNull(), F.translate(v, '"', "")).otherwise(v)
+    return F.when(v.isin(*_QUOTED_NUMBERS) & other[struct][leaf].isNotNull(), F.translate(v, '"', "")).otherwise(v)
 
 
 def classify(value: Column, text: Column, d: Column) -> Column:
@@ -89,11 +81,13 @@ def parse_messages(frame: DataFrame, keep: list[str] | None = None, value_col: s
     """
     keep = [c for c in (frame.columns if keep is None else keep) if c != value_col]
     value = F.col(value_col)
-    parsed = frame.select(*keep, value, F.from_json(value.cast("string"), _TYPED, JSON_OPTIONS).alias("_d"))
-    d = F.col("_d")
     text = value.cast("string")
+    # Few messages hold such a word, and only they are parsed a second time.
+    other = F.when(text.contains("NaN") | text.contains("Inf"), F.from_json(text, _SWAPPED, JSON_OPTIONS))
+    parsed = frame.select(*keep, value, F.from_json(text, _TYPED, JSON_OPTIONS).alias("_d"), other.alias("_o"))
+    d = F.col("_d")
     fields = [classify(value, text, d).alias("status")]
-    fields += [_LEAF_READERS.get(type(S.LEAVES[n][1]), lambda d, _, leaf: leaf_of(d, leaf))(d, text, n).alias(n) for n in S.LEAF_NAMES]
+    fields += [_LEAF_READERS.get(type(S.LEAVES[n][1]), lambda d, _, leaf: leaf_of(d, leaf))(d, F.col("_o"), n).alias(n) for n in S.LEAF_NAMES]
     generated = parsed.select(*keep, value, F.inline(F.array(F.struct(*fields))))
     usable = F.col("status").isin(S.OK, S.MISSING_KEY)
     leaves = [F.when(usable, F.col(n)).alias(n) for n in S.LEAF_NAMES]

@@ -101,10 +101,10 @@ class TableSpec:
         return [c.name for c in self.columns]
 
 
-def stored_columns(table: TableSpec) -> str:
-    """The table's columns with their stored types, as a schema string."""
-    kinds = {"varchar": "string", "decimal": "decimal({},{})"}
-    return ", ".join(f"{c.name} {kinds.get(c.db_type[0], c.db_type[0]).format(*c.db_type[1:])}" for c in table.columns)
+def stored_type(column: ColumnSpec) -> str:
+    """The Spark type of a stored column."""
+    kind, *size = column.db_type
+    return {"varchar": "string", "decimal": "decimal({},{})"}.get(kind, kind).format(*size)
 
 
 def _c(name, convert="as_is", db_type=()):

@@ -1,14 +1,16 @@
 """The churn view kept up to date by the stream that loads the tables.
 
 The view multiplies a customer's child rows, so one more row changes all combinations. What is stored is the view before
-this multiplication: one row per customer with its attributes and, for each child table, its distinct values with their
-counts. A batch adds its counts to those of the customers it names, and writes only these customers again. Rows lie in
+this multiplication: one row per customer with its attributes and the distinct values of its child rows with their counts. A batch adds its counts to those of the customers it names, and writes only these customers again. Rows lie in
 buckets by customer, and a batch opens only the buckets of its customers. Reading the view multiplies the counts out,
 without a look at the tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,9 @@ from .feed_job import VIEW, FeedLoader, parquet_sink
 
 BUCKETS = 64  # for a few million customers; give a large store so many that one bucket holds about 100 MB
 ATTRIBUTES = ["customer_id", "age", "gender", "location", "created_at"]
-VALUES = {t: [c for c, of in S.VIEW_COLUMNS if of == t] for t in S.CHILD_NAMES}
+CHILD_COLUMNS = [(c, of, S.stored_type(next(spec for spec in S.TABLE_BY_NAME[of].columns if spec.name == c)))
+                 for c, of in S.VIEW_COLUMNS if of != "customers"]
+COUNTS = f"customer_id int, child string, value struct<{', '.join(f'{c}: {kind}' for c, _, kind in CHILD_COLUMNS)}>, n bigint"
 MASTER = Batch("master", 0)
 
 
@@ -35,21 +39,23 @@ def latest(states: DataFrame) -> DataFrame:
     return states.groupBy("customer_id").agg(F.max_by(rows, "place").alias("row")).select("customer_id", "row.*")
 
 
-def counted(rows: DataFrame, table: str) -> DataFrame:
-    """Loaded rows of a child table as (customer_id, value, n): the columns that the view shows, and how often they occur."""
-    return rows.where("customer_id IS NOT NULL").groupBy("customer_id", F.struct(*VALUES[table]).alias("value")).agg(F.count("*").alias("n"))
+def choice(table: str, column: Callable[[str], Column]) -> Column:
+    """What a row of a child table adds to the view: the table and the values of its view columns, all others null."""
+    values = [(column(c) if of == table else F.lit(None)).cast(kind).alias(c) for c, of, kind in CHILD_COLUMNS]
+    return F.struct(F.lit(table).alias("child"), F.struct(*values).alias("value"))
+
 
+def loaded_choices(decided: DataFrame) -> DataFrame:
+    """(customer_id, child, value) of every child row that a batch loads, in one pass over its messages."""
+    made = [F.when(F.col(f"{t}__final").isNull(), choice(t, lambda c, t=t: F.col(f"{t}__{c}"))) for t in S.CHILD_NAMES]
+    return decided.where(F.col("status") == S.OK).select("customer_id", F.inline(F.array_compact(F.array(*made))))
 
-def states(customers: DataFrame, counts: dict[str, list[DataFrame]], place: int, buckets: int) -> DataFrame:
-    """The rows to store for `customers`. counts: for each child table, frames from `counted` to add up."""
+
+def states(customers: DataFrame, counts: DataFrame, place: int, buckets: int) -> DataFrame:
+    """The rows to store for `customers`. counts: (customer_id, child, value, n), to be added up."""
     out = customers.select(*ATTRIBUTES, F.lit(place).cast("bigint").alias("place"), bucket_of(F.col("customer_id"), buckets).alias("bucket"))
-    for table in S.CHILD_NAMES:
-        both = counts[table][0]
-        for more in counts[table][1:]:
-            both = both.unionByName(more)
-        total = both.groupBy("customer_id", "value").agg(F.sum("n").alias("n"))
-        out = out.join(total.groupBy("customer_id").agg(F.collect_list(F.struct("value", "n")).alias(table)), "customer_id", "left")
-    return out
+    total = counts.groupBy("customer_id", "child", "value").agg(F.sum("n").alias("n"))
+    return out.join(total.groupBy("customer_id").agg(F.collect_list(F.struct("child", "value", "n")).alias("counts")), "customer_id", "left")
 
 
 class LiveViewLoader(FeedLoader):
@@ -64,10 +70,10 @@ class LiveViewLoader(FeedLoader):
 
     def stored_customers(self, place: int, parsed: DataFrame) -> DataFrame:
         if read_table(self.spark, self.target, VIEW) is None:
-            counts = {}
-            for spec in S.CHILD_TABLES:
-                rows = self.earlier(spec.name, place)
-                counts[spec.name] = [counted(self.spark.createDataFrame([], S.stored_columns(spec)) if rows is None else rows, spec.name)]
+            loaded = [(t, self.earlier(t, place)) for t in S.CHILD_NAMES]
+            counts = [rows.where("customer_id IS NOT NULL").select("customer_id", F.inline(F.array(choice(t, F.col))), F.lit(1).cast("long").alias("n"))
+                      for t, rows in loaded if rows is not None]
+            counts = reduce(DataFrame.unionByName, counts, self.spark.createDataFrame([], COUNTS))
             known = super().stored_customers(place, parsed)
             parquet_sink(states(known, counts, -1, self.buckets), self.home, VIEW, MASTER)
         keys = parsed.where(F.col("status") == S.OK).select("customer_id").distinct()
@@ -79,7 +85,8 @@ class LiveViewLoader(FeedLoader):
     def finish(self, batch: Batch, place: int | None, result: LoadResult | None) -> None:
         if result is None:
             return
-        counts = {t: [counted(result.children[t], t), self.before.select("customer_id", F.inline(t))] for t in S.CHILD_NAMES}
+        counts = loaded_choices(result.decided).withColumn("n", F.lit(1).cast("long")).unionByName(
+            self.before.select("customer_id", F.inline("counts")))
         known = self.before.select(ATTRIBUTES).unionByName(result.customers.select(ATTRIBUTES))
         parquet_sink(states(known, counts, place, self.buckets), self.home, VIEW, batch)
 
@@ -87,11 +94,11 @@ class LiveViewLoader(FeedLoader):
 def read_view(spark: SparkSession, target: str) -> DataFrame:
     """The churn view as it stands: each distinct row once, with its copies (null beyond 38 digits)."""
     rows = latest(read_table(spark, target, VIEW).drop("run", "batch_id"))
-    copies = F.lit(1).cast(DEC)
+    copies, none = F.lit(1).cast(DEC), F.lit(None).cast(rows.schema["counts"].dataType.elementType)
     for table in S.CHILD_NAMES:
+        own = F.filter(F.coalesce("counts", F.array()), lambda c: c["child"] == table)
         # A customer without rows in a child table has one choice there, all null.
-        one = F.array(F.struct(F.lit(None).cast(rows.schema[table].dataType.elementType["value"].dataType).alias("value"), F.lit(1).cast("long").alias("n")))
-        rows = rows.withColumn(table, F.explode(F.coalesce(F.col(table), one)))
-        copies = F.try_multiply(copies, F.col(f"{table}.n").cast(DEC))
+        rows = rows.withColumn(table, F.explode(F.when(F.size(own) > 0, own).otherwise(F.array(none))))
+        copies = F.try_multiply(copies, F.coalesce(F.col(f"{table}.n"), F.lit(1)).cast(DEC))
     columns = [F.col(c if of == "customers" else f"{of}.value.{c}").alias(c) for c, of in S.VIEW_COLUMNS]
     return rows.select(*columns, copies.cast(DEC).alias("copies"))

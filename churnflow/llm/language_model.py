@@ -3,6 +3,10 @@
 The filter stores no n-gram, only whether (n-gram, level) was inserted. An n-gram's count is rounded to a level
 on a logarithmic scale and inserted once for every level up to its own, so a reader finds the count by asking
 for level after level until one is missing. Frequent n-grams cost a few more bits, rare ones about two bytes.
+
+A filter sometimes answers for word pairs that never occurred. There are so many possible pairs that these answers
+would outweigh the real ones, so each word's expected share of them is added to the count that its pairs are divided
+by: the probabilities after any word add up to one.
 """
 
 from __future__ import annotations
@@ -20,8 +24,7 @@ from pyspark.sql import functions as F
 from churnflow.catalog import stage
 
 END = b"\n"  # closes every text and stands before its first word; no word holds white space
-BASE = 1.4  # ratio between levels
-BITS = 12  # of the filter for each inserted level: about one false answer in a hundred
+BITS = 16  # of the filter for each inserted level: about one false answer in two hundred
 HEAD = 300_000  # most frequent words, whose exact counts are sent to the workers (5 MB)
 FILTER_MB = 512  # most that one filter may take; more word pairs are spread over several, and texts read once for each
 SHARD = 500_000  # inserted levels in one piece of the filter, built by one task
@@ -50,15 +53,21 @@ def pair_hashes(words: np.ndarray) -> np.ndarray:
     return mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-#: The smallest count of each level, and the count that stands for it: the geometric middle of its whole numbers.
-LEAST = np.unique(np.ceil(BASE ** np.arange(120) - 1e-6))
-VALUES = np.concatenate(([0.0], np.sqrt(LEAST[:-1] * (LEAST[1:] - 1))))
-LEVELS = len(VALUES) - 1
+class Scale:
+    """Levels of counts, `base` times apart, up to 10^17. `values` holds the count that stands for each level: the
+    geometric middle of its whole numbers."""
+
+    def __init__(self, base: float):
+        self.least = np.unique(np.ceil(base ** np.arange(40 / np.log(base)) - 1e-6))
+        self.values = np.concatenate(([0.0], np.sqrt(self.least[:-1] * (self.least[1:] - 1))))
+        self.top = len(self.values) - 1
+
+    def level(self, count: np.ndarray) -> np.ndarray:
+        """Counts to levels: 1, 2, 3 and on; 0 for 0."""
+        return np.minimum(np.searchsorted(self.least, count, side="right"), self.top)
 
 
-def level(count: np.ndarray) -> np.ndarray:
-    """Counts to levels: 1, 2, 3 and on; 0 for 0."""
-    return np.minimum(np.searchsorted(LEAST, count, side="right"), LEVELS)
+WORDS, PAIRS = Scale(1.2), Scale(1.4)  # all pairs after a word are divided by its count, so words are rounded less
 
 
 def _tokens(hashes: WordHashes, texts: Iterator[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -98,23 +107,26 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
 class LogFrequencyFilter:
     """The filter as the workers read it: pieces of 64-bit words, one word for all bits of an entry."""
 
-    def __init__(self, pieces: list[tuple[int, bytearray]], shards: int):
-        arrays = [np.zeros(1, dtype=np.uint64)] * shards
-        for shard, words in pieces:
-            arrays[shard] = np.frombuffer(words, dtype=np.uint64)
-        self.sizes = np.array([len(a) for a in arrays], dtype=np.uint64)
+    def __init__(self, pieces: DataFrame, shards: int, scale: Scale):
+        """From the written pieces (shard, size, words), fetched a partition at a time into one array."""
+        self.top, self.sizes = scale.top, np.ones(shards, dtype=np.uint64)
+        for row in pieces.select("shard", "size").collect():
+            self.sizes[row["shard"]] = row["size"]
         self.begins = np.concatenate(([0], np.cumsum(self.sizes)[:-1])).astype(np.uint64)
-        self.words = np.concatenate(arrays)
+        self.words = np.zeros(int(self.sizes.sum()), dtype=np.uint64)
+        for row in pieces.select("shard", "words").toLocalIterator():
+            begin = int(self.begins[row["shard"]])
+            self.words[begin:begin + len(row["words"]) // 8] = np.frombuffer(row["words"], dtype=np.uint64)
 
     @staticmethod
     def entry(grams: np.ndarray, at: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where an entry lies (still to be reduced to a piece's size) and its four bits."""
+        """Where an entry lies (still to be reduced to a piece's size) and its five bits."""
         x = mixed(grams + np.uint64(0x9E3779B97F4A7C15) * np.asarray(at, dtype=np.uint64))
         one, six = np.uint64(1), np.uint64(63)
         bits = one << (x & six)
-        for shift in (6, 12, 18):
+        for shift in (6, 12, 18, 24):
             bits = bits | one << (x >> np.uint64(shift) & six)
-        return x >> np.uint64(24), bits
+        return x >> np.uint64(30), bits
 
     @classmethod
     def piece(cls, grams: np.ndarray, levels: np.ndarray) -> bytes:
@@ -130,7 +142,7 @@ class LogFrequencyFilter:
         found = np.zeros(len(grams), dtype=np.int64)
         shard = (grams % np.uint64(len(self.sizes))).astype(np.int64)
         left, begins, sizes = np.arange(len(grams)), self.begins[shard], self.sizes[shard]
-        for at in range(1, LEVELS + 1):
+        for at in range(1, self.top + 1):
             place, bits = self.entry(grams, at)
             held = self.words[begins + place % sizes] & bits == bits
             left, grams, begins, sizes = left[held], grams[held], begins[held], sizes[held]
@@ -139,6 +151,10 @@ class LogFrequencyFilter:
             found[left] = at
         return found
 
+    def false_share(self) -> float:
+        """How often the filter answers for an n-gram that was never inserted."""
+        return float(np.mean(self.levels(mixed(np.arange(1, 200_001, dtype=np.uint64))) > 0))
+
 
 class Counts:
     """Counts of all words and of one part of the word pairs: those whose hash, in its upper 16 bits, leaves
@@ -160,20 +176,29 @@ class Counts:
 
 
 class Model:
-    """Interpolated word-pair probabilities. They depend on levels alone."""
+    """Interpolated word-pair probabilities. They depend on levels alone.
+
+    `known` holds the number of distinct words on each level, `once` that of words seen once, and `false` is the share
+    of word pairs that a filter wrongly answers for."""
 
-    def __init__(self, tokens: int, once: int):
+    def __init__(self, tokens: int, once: int, known: np.ndarray, false: float):
         self.tokens = tokens
         # A word not seen in training is as likely as all the words seen once were.
         self.unseen = (once + 1) / (tokens + 2)
-        self.weights = np.zeros(LEVELS + 1)
+        self.weights = np.zeros(WORDS.top + 1)
+        # What wrong answers add, over all words, to the pairs of a word on each level.
+        most = np.minimum(WORDS.values[:, None], WORDS.values)
+        steps = np.diff(np.minimum(PAIRS.values[:, None, None], most), axis=0)
+        self.wrong = (steps * false ** np.arange(1, PAIRS.top + 1)[:, None, None]).sum(axis=0) @ known
 
     def parts(self, before: np.ndarray, own: np.ndarray, pair: np.ndarray, less: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """For each token: probability by frequency, probability after the word before. `less` takes the text's own
         occurrence out of the counts."""
-        seen = np.maximum(VALUES[own] - less, 0.0)
+        seen = np.maximum(WORDS.values[own] - less, 0.0)
         alone = np.where(seen > 0, (1 - self.unseen) * seen / max(1, self.tokens), self.unseen)
-        after = np.maximum(VALUES[pair] - less, 0.0) / np.maximum(VALUES[before] - less, 1.0)
+        first = WORDS.values[before]
+        together = np.minimum(PAIRS.values[pair], np.minimum(first, WORDS.values[own]))  # no pair is more frequent than its words
+        after = np.maximum(together - less, 0.0) / (np.maximum(first - less, 1.0) + self.wrong[before])
         return np.minimum(alone, 1.0), np.minimum(after, 1.0)
 
     def fit(self, before: np.ndarray, own: np.ndarray, pair: np.ndarray, times: np.ndarray) -> None:
@@ -208,7 +233,7 @@ def _tally(sent):
         texts = (t for batch in batches for t in batch.column(0).to_pylist())
         for _, words, _ in _tokens(WordHashes(), texts):
             _, before, own, pair = sent.value.levels(words)
-            met, times = np.unique((before * (LEVELS + 1) + own) * (LEVELS + 1) + pair, return_counts=True)
+            met, times = np.unique((before * (WORDS.top + 1) + own) * (PAIRS.top + 1) + pair, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(times)], ["levels", "n"])
 
     return run
@@ -255,45 +280,66 @@ def _score(model, sent, head):
     return run
 
 
-def build_filter(counts: DataFrame, entries: int) -> LogFrequencyFilter:
+def build_filter(counts: DataFrame, entries: int, scale: Scale) -> LogFrequencyFilter:
     """The filter of n-grams and their counts, built on the executors in pieces."""
     shards = max(16, -(-entries // SHARD))
 
     def build(rows: pa.Table) -> pa.Table:
         grams = rows["gram"].to_numpy().view(np.uint64)
-        return pa.table({"shard": [int(grams[0] % np.uint64(shards))],
-                         "words": pa.array([LogFrequencyFilter.piece(grams, level(rows["n"].to_numpy()))], pa.binary())})
+        words = LogFrequencyFilter.piece(grams, scale.level(rows["n"].to_numpy()))
+        return pa.table({"shard": [int(grams[0] % np.uint64(shards))], "size": [len(words) // 8], "words": pa.array([words], pa.binary())})
 
     # The remainder of the unsigned hash, as the readers compute it.
     signed = F.pmod(F.col("gram"), F.lit(shards)) + F.when(F.col("gram") < 0, (1 << 64) % shards).otherwise(0)
-    return LogFrequencyFilter(counts.select("gram", "n", F.pmod(signed, F.lit(shards)).alias("shard"))
-                              .groupBy("shard").applyInArrow(build, "shard long, words binary").collect(), shards)
+    pieces = counts.select("gram", "n", F.pmod(signed, F.lit(shards)).alias("shard")).groupBy("shard").applyInArrow(
+        build, "shard long, size long, words binary")
+    return LogFrequencyFilter(stage(counts.sparkSession, pieces, "filter"), shards, scale)
+
+
+class Filters:
+    """The filter of all words and those of the word pairs, of which one at a time is held and sent to the workers."""
+
+    def __init__(self, counts: DataFrame, word_entries: int, pair_entries: int, filter_mb: int):
+        self.counts, self.pair_entries = counts, pair_entries
+        self.parts = max(1, int(np.ceil(pair_entries * BITS / 8e6 / filter_mb)))
+        self.words = build_filter(counts.where("NOT pair"), word_entries, WORDS)
+        self.held, self.sent, self.false = None, None, {}
+
+    def part(self, k: int):
+        """The `Counts` of part `k` as a broadcast. It ends that of the part before, whose results must be written by then."""
+        if self.held != k:
+            if self.sent is not None:
+                self.sent.destroy()
+            own = F.col("pair") & (F.shiftrightunsigned("gram", 48) % self.parts == k)
+            pairs = build_filter(self.counts.where(own), self.pair_entries // self.parts, PAIRS)
+            self.false[k] = pairs.false_share()
+            self.held, self.sent = k, self.counts.sparkSession.sparkContext.broadcast(Counts(self.words, pairs, k, self.parts))
+        return self.sent
 
 
-def train(counts: DataFrame, texts: DataFrame, filter_mb: int = FILTER_MB) -> tuple[Model, list, int, int]:
+def train(counts: DataFrame, texts: DataFrame, filter_mb: int = FILTER_MB) -> tuple[Model, Filters, int, int]:
     """Build the filters from `count_ngrams` on the executors, and fit the weights on all `texts` (column text,
     binary), of which only a table of how often levels meet reaches the driver.
 
-    Gives the model, its `Counts` as broadcasts, the number of distinct words, and the least count that at most HEAD
-    words reach. If the word pairs would take over `filter_mb`, they are spread over several `Counts`."""
-    spark = counts.sparkSession
+    Gives the model, the filters, the number of distinct words, and the least count that at most HEAD words reach. If
+    the word pairs would take over `filter_mb`, they are spread over several filters."""
     rounded = F.pow(F.lit(2.0), F.floor(F.log2(F.col("n").cast("double")))).cast("long")
     table = counts.groupBy("pair", F.when(F.col("n") < 1000, F.col("n")).otherwise(rounded).alias("times")).agg(
         F.count("*").alias("grams"), F.sum("n").alias("n")).toPandas()
     words, pairs = table[~table["pair"]], table[table["pair"]]
-    entries = lambda own: int((own["grams"] * level(own["times"].to_numpy())).sum())
-    parts = max(1, int(np.ceil(entries(pairs) * BITS / 8e6 / filter_mb)))
-    own, part = build_filter(counts.where("NOT pair"), entries(words)), F.shiftrightunsigned("gram", 48) % parts
-    sent = [spark.sparkContext.broadcast(Counts(own, build_filter(counts.where(F.col("pair") & (part == k)), entries(pairs) // parts), k, parts))
-            for k in range(parts)]
-    model = Model(int(words["n"].sum()), int(words.loc[words["times"] == 1, "grams"].sum()))
-    met = [texts.mapInArrow(_tally(s), "levels long, n long").groupBy("levels").agg(F.sum("n").alias("n")).toPandas() for s in sent]
+    entries = lambda own, scale: int((own["grams"] * scale.level(own["times"].to_numpy())).sum())
+    filters = Filters(counts, entries(words, WORDS), entries(pairs, PAIRS), filter_mb)
+    met = [texts.mapInArrow(_tally(filters.part(k)), "levels long, n long").groupBy("levels").agg(F.sum("n").alias("n")).toPandas()
+           for k in range(filters.parts)]
+    known = np.bincount(WORDS.level(words["times"].to_numpy()), weights=words["grams"].to_numpy(), minlength=WORDS.top + 1)
+    model = Model(int(words["n"].sum()), int(words.loc[words["times"] == 1, "grams"].sum()), known, float(np.mean(list(filters.false.values()))))
     levels, times = (np.concatenate([m[c].to_numpy(dtype=np.int64) for m in met]) for c in ("levels", "n"))
     if len(levels):
-        model.fit(levels // (LEVELS + 1) ** 2, levels // (LEVELS + 1) % (LEVELS + 1), levels % (LEVELS + 1), times)
+        words_met, pair = np.divmod(levels, PAIRS.top + 1)
+        model.fit(*np.divmod(words_met, WORDS.top + 1), pair, times)
     frequent = words.sort_values("times", ascending=False)
     least = frequent.loc[frequent["grams"].cumsum() <= HEAD, "times"].min()
-    return model, sent, int(words["grams"].sum()), int(least) if least == least else 2 ** 62
+    return model, filters, int(words["grams"].sum()), int(least) if least == least else 2 ** 62
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -306,7 +352,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     Repeated rows each give a row, an empty table gives none, and columns not named are not read.
 
     Every training row is counted, and every word pair is kept. If the pairs outgrow one filter of `filter_mb`, each
-    further filter reads the texts once more and adds its pairs' share to their scores. Exact counts of the most
+    further filter reads the texts once more and adds its pairs' share to their scores; the driver and the workers hold
+    one at a time. Exact counts of the most
     frequent words go to the workers; those of all other words are joined on, which leaves few rows to shuffle."""
     spark = docs.sparkSession
     learn = F.coalesce(training, F.lit(True))
@@ -315,22 +362,22 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     known = rows.where("NOT id.held_out").select("text")
     counts = stage(spark, count_ngrams(known), "ngrams")
     words = counts.where("NOT pair")
-    model, sent, distinct, least = train(counts, known, filter_mb)
+    model, filters, distinct, least = train(counts, known, filter_mb)
     tokens, model = model.tokens, spark.sparkContext.broadcast(model)
     common = words.where(F.col("n") >= least).select("gram", "n").toPandas()
     grams = common["gram"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(grams)
     head = spark.sparkContext.broadcast((grams[order], common["n"].to_numpy(dtype=np.float64)[order]))
-    if len(sent) > 1:
+    if filters.parts > 1:
         rows = rows.withColumn("id", F.struct("id.*", F.md5("text").alias("key")))
     kind = rows.schema["id"].dataType.simpleString()
     scored = stage(spark, rows.mapInArrow(
-        _score(model, sent[0], head),
+        _score(model, filters.part(0), head),
         f"row long, id {kind}, n_tokens long, score double, logs double, known long, rare array<long>"), "scores")
-    if len(sent) > 1:
+    if filters.parts > 1:
         # Equal texts have equal scores, so one of each is enough.
-        more = [stage(spark, rows.select("id.key", "text").mapInArrow(_score_part(model, s), "key string, more double")
-                      .groupBy("key").agg(F.max("more").alias("more")), "more-scores") for s in sent[1:]]
+        more = [stage(spark, rows.select("id.key", "text").mapInArrow(_score_part(model, filters.part(k)), "key string, more double")
+                      .groupBy("key").agg(F.max("more").alias("more")), "more-scores") for k in range(1, filters.parts)]
         more = reduce(DataFrame.union, more).groupBy("key").agg(F.sum("more").alias("more"))
         scored = scored.join(more, F.col("id.key") == F.col("key")).withColumn("score", F.col("score") + F.col("more"))
     rare = (scored.select("row", F.explode("rare").alias("gram")).join(words.select("gram", "n"), "gram")

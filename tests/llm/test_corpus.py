@@ -273,3 +273,23 @@ def test_empty_tables(spark, docs):
                       quality.classify_quality(rows, no_labels, F.col("digest"), F.col("row"))):
             assert found.count() == rows.count()
     assert line_dedup.repeated_lines(none).count() == 0
+
+
+def test_probabilities_after_a_word_add_up_to_one(spark):
+    """Over all words that follow it and all that do not; filters answer wrongly for some of the latter."""
+    rng = random.Random(3)
+    words = [f"w{n}" for n in range(4000)]
+    texts = [" ".join(words[int(4000 * rng.random() ** 3)] for _ in range(60)) for _ in range(800)]
+    known = spark.createDataFrame([(t.encode(),) for t in texts], "text binary")
+    model, filters, distinct, _ = language_model.train(language_model.count_ngrams(known), known)
+    counts, hashes = filters.part(0).value, language_model.WordHashes()
+    seen = Counter(w for t in texts for w in t.split())
+    every = np.array([hashes[w.encode()] for w in seen] + [hashes[b"\n"]], dtype=np.uint64)
+    assert len(every) == distinct
+    own = counts.words.levels(every)
+    for first in [w for w, _ in seen.most_common()][::150]:
+        before = np.uint64(hashes[first.encode()])
+        pairs = np.array([language_model.pair_hashes(np.array([before, w]))[1] for w in every])
+        at = np.full(len(every), counts.words.levels(np.array([before]))[0])
+        total = (10 ** model.log10(at, own, counts.pairs.levels(pairs))).sum()
+        assert 0.9 < total + (1 - model.weights[at[0]]) * model.unseen < 1.1, (first, seen[first], total)

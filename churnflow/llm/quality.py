@@ -48,30 +48,34 @@ def log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def shrunk(groups: DataFrame, keys: list[str], prior: str) -> DataFrame:
-    """Add `mean`: the mean chance of each group (columns n, total), drawn towards `prior` the more, the fewer
-    documents it has. How many documents the prior is worth follows from how much groups really differ: the
-    spread of their means, less what chance alone gives."""
+def prior_worth(groups: DataFrame, prior: str) -> float:
+    """How many documents the chance `prior` is worth beside a group's own (columns n, total, squares). It follows from
+    how much groups really differ: the spread of their means, less what chance alone gives."""
     mean = F.col("total") / F.col("n")
     sums = groups.where("n > 1").agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.pow(mean - F.col(prior), 2)).alias("between"),
         F.sum(F.col("squares") - F.col("n") * mean * mean).alias("within"), F.count("*").alias("groups")).first()
-    worth = 1e6
-    if sums["groups"] and sums["n"] > sums["groups"]:
-        noise = max(sums["within"], 0.0) / (sums["n"] - sums["groups"])
-        spread = (sums["between"] - noise * sums["groups"]) / sums["n"]
-        worth = min(worth, max(1.0, noise / spread)) if spread > 0 else worth
-    return groups.withColumn("mean", (F.col("total") + worth * F.col(prior)) / (F.col("n") + worth))
+    if not sums["groups"] or sums["n"] <= sums["groups"]:
+        return 1e6
+    noise = max(sums["within"], 0.0) / (sums["n"] - sums["groups"])
+    spread = (sums["between"] - noise * sums["groups"]) / sums["n"]
+    return min(1e6, max(1.0, noise / spread)) if spread > 0 else 1e6
+
+
+def drawn(total: Column, n: Column, worth: float, prior: Column) -> Column:
+    """The mean chance of `n` documents, drawn towards `prior` the more, the fewer they are."""
+    return (F.greatest(total, F.lit(0.0)) + worth * prior) / (n + worth)
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column, id_col: str = "doc_id",
                      text_col: str = "text", label_col: str = "quality", learn: int = LEARN) -> DataFrame:
     """Per row of `docs`: id, text_score (the text alone), host_score and path_score (the site's and its section's
-    posterior share of good texts), quality (all evidence, 0 to 1) and keep (quality of at least 0.5).
+    posterior share of good texts among its other documents), quality (all evidence, 0 to 1) and keep (quality of at least 0.5).
 
     The classifier is fitted on at most `learn` labelled rows. Its chances over all documents are averaged by
     host, and by path within the host. Hosts are drawn towards the whole corpus and paths towards their host,
-    so a site with few documents says little. Null hosts and paths are groups of their own. A null text counts
+    so a site with few documents says little. A document is left out of its own site's averages, or it would count
+    twice. Null hosts and paths are groups of their own. A null text counts
     as empty; without labels every text gets one half or the corpus's share. Repeated rows each give a row, an
     empty table gives none, and other columns are not read.
 
@@ -83,7 +87,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Col
     taught = labels.select(F.col(id_col).alias("taught_id"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1)")
     share = learn / max(1, taught.count())
     # At most `learn` ids, so this side is small at any size of the input.
-    chosen = F.broadcast(taught.where(F.abs(F.xxhash64("taught_id") / F.lit(2.0 ** 63)) <= share).limit(learn))
+    chosen = F.broadcast(taught.where(F.abs(F.xxhash64("taught_id") / F.lit(2.0 ** 63)) <= share)
+                         .orderBy(F.xxhash64("taught_id"), "taught_id").limit(learn))
     seen = (rows.join(chosen, F.col("id") == F.col("taught_id")).select("label", "text")
             .mapInArrow(_measured(None), "label int, value array<double>").toPandas())
     model = Logistic(np.array(seen["value"].tolist(), dtype=float).reshape(-1, WIDTH), seen["label"].to_numpy(dtype=float))
@@ -96,13 +101,20 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Col
         F.count("*").alias("n"), F.sum("value").alias("total"), F.sum(F.col("value") * F.col("value")).alias("squares")), "paths")
     whole = paths.agg(*sums).first()
     corpus = min(1 - 1e-6, max(1e-6, whole["total"] / whole["n"])) if whole["n"] else 0.5
-    hosts = shrunk(paths.groupBy("host").agg(*sums).withColumn("corpus", F.lit(corpus)), ["host"], "corpus")
-    hosts = hosts.select("host", F.col("mean").alias("host_score"))
-    sites = shrunk(paths.join(hosts, "host"), ["host", "path"], "host_score").select(
-        "host", "path", "host_score", F.col("mean").alias("path_score"))
+    corpus_share = F.lit(corpus)
+    hosts = paths.groupBy("host").agg(*sums).withColumn("corpus", corpus_share)
+    host_worth = prior_worth(hosts, "corpus")
+    hosts = hosts.select("host", F.col("n").alias("host_n"), F.col("total").alias("host_total"),
+                         drawn(F.col("total"), F.col("n"), host_worth, corpus_share).alias("host_mean"))
+    sites = paths.join(hosts, "host")
+    path_worth = prior_worth(sites, "host_mean")
+    others = lambda total, n, worth, prior: drawn(F.col(total) - F.col("value"), F.col(n) - 1, worth, prior)
+    scored = (scored.join(sites, ["host", "path"])
+              .withColumn("host_score", others("host_total", "host_n", host_worth, corpus_share))
+              .withColumn("path_score", others("total", "n", path_worth, F.col("host_score"))))
     # The text's own evidence, with the corpus's share taken out and its site's put in as the prior.
     odds = log_odds(chance) + log_odds(F.col("path_score")) - F.lit(float(np.log(corpus / (1 - corpus))))
     quality = 1 / (1 + F.exp(-odds))
-    return scored.join(sites, ["host", "path"]).select(
+    return scored.select(
         F.col("id").alias(id_col), F.col("value").alias("text_score"), "host_score", "path_score", quality.alias("quality"),
         (quality >= 0.5).alias("keep"))

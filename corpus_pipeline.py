@@ -11,39 +11,44 @@ from churnflow.llm import decontaminate, exact_dedup, quality, sentencepiece, si
 from churnflow.llm.reports import tokenizer
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """`docs` without the ids in `dropped` (one column). Rows whose id is null stay."""
-    return docs.join(dropped.toDF("dropped_id"), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """(row, doc): the documents with a name for each row, since ids may be null or repeated. Names sort by doc_id, null
+    last. They are written down, so that a task that runs again finds the same ones."""
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("doc_id"), F.monotonically_increasing_id().alias("n"))
+    return stage(spark, docs.select(row.alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of `numbered` rows whose names are not in `dropped`."""
+    return rows.join(dropped.select(F.col("row.n").alias("dropped")), F.col("row.n") == F.col("dropped"), "left_anti").select("doc.*")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier keeps."""
-    judged = quality.classify_quality(docs, table(spark, sf_dir, "labels"), F.col("source"), F.col("lang"))
-    return without(docs, judged.where("NOT keep").select("doc_id"))
+    """Documents that the quality classifier keeps. Null texts count as empty, and equal rows share their fate."""
+    rows, labels = numbered(spark, docs), table(spark, sf_dir, "labels")
+    taught = rows.join(labels, F.col("doc.doc_id") == labels["doc_id"]).select("row", "quality")
+    judged = quality.classify_quality(rows, taught, F.col("doc.source"), F.col("doc.lang"), id_col="row", text_col="doc.text")
+    return without(rows, judged.where("NOT keep"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with equal texts, the one with the smallest id. Of repeated rows one stays."""
-    judged = stage(spark, exact_dedup.exact_duplicates(docs), "judged")
-    again = judged.where("NOT kept").select("doc_id")
-    repeated = again.join(judged.where("kept AND group_size > 1").select("doc_id"), "doc_id", "left_semi").distinct()
-    copies = without(docs, again)
-    if repeated.isEmpty():
-        return copies
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return copies.unionByName(once.select(copies.columns))
+    """One row of each group with equal texts, the one with the smallest id. Null texts are equal to empty ones."""
+    rows = numbered(spark, docs)
+    return without(rows, exact_dedup.exact_duplicates(rows, id_col="row", text_col="doc.text").where("NOT kept"))
 
 
 def unlike_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    judged = simhash.near_duplicates(docs, shingle_words=3, distance=3)
-    return without(docs, judged.where("doc_id <> component_id").select("doc_id"))
+    """One row of each group of near duplicates, the one with the smallest id. Texts without words are alike."""
+    rows = numbered(spark, docs)
+    judged = simhash.near_duplicates(rows, shingle_words=3, distance=3, id_col="row", text_col="doc.text")
+    return without(rows, judged.where("row <> component_id"))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of the benchmark."""
-    found = decontaminate.find_leaks(docs, table(spark, sf_dir, "benchmark"), window=10)
-    return without(docs, found.where("n_hit > 0").select("doc_id"))
+    """Documents without any passage of the benchmark. Null and empty texts stay."""
+    rows = numbered(spark, docs)
+    found = decontaminate.find_leaks(rows, table(spark, sf_dir, "benchmark"), window=10, id_col="row", text_col="doc.text")
+    return without(rows, found.where("n_hit > 0"))
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

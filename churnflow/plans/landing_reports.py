@@ -13,6 +13,7 @@ from .. import schemas as S
 from ..catalog import new_work_dir, number_rows, spread, stage, table
 from ..operators.parse import parse_messages
 from ..sinks.kafka import send
+from ..sinks.publish_once import Progress, Topic, publish_files_once
 from ..sinks.tables import row_counts
 from ..sources import landing as L
 from .feed_reports import AS_OF
@@ -93,6 +94,20 @@ def landing_to_topic(spark: SparkSession, data_dir: str, topic: str = "telco.lan
     return sent.withColumnRenamed("value", "value_json")
 
 
+def publish_landing_once(spark: SparkSession, data_dir: str, topic: str = "telco.landing-once", bootstrap_servers: str | None = None,
+                         folder: str | None = None) -> DataFrame:
+    """The object loader as a job that can be repeated: per file, its records and its messages on the topic.
+
+    `folder` keeps the progress (and, without a broker, the topic). Another run with the same folder sends only what is
+    new; without one, each call begins afresh."""
+    folder = folder or new_work_dir(spark, "publish-once")
+    files, target, progress = selected(spark, data_dir), Topic(spark, topic, f"{folder}/topic", bootstrap_servers), Progress(spark, f"{folder}/progress")
+    publish_files_once(files, target, progress)
+    messages = target.messages().groupBy("path").agg(F.count("*").alias("messages"))
+    return files.select("path").join(progress.files(), "path", "left").join(messages, "path", "left").select(
+        "path", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("records", "messages")])
+
+
 # ---- landing folder into the six tables ----------------------------------------------------------
 
 def landing_messages(records: DataFrame, files: DataFrame | None = None) -> DataFrame:

@@ -22,6 +22,16 @@ def message_frame(df: DataFrame, value_text: Column, carry: list[str] | None = N
     return df.select(*(carry or []), F.lit(None).cast("binary").alias("key"), utf8(value_text).alias("value"))
 
 
+def header(name: str, text: Column) -> Column:
+    """One message header."""
+    return F.struct(F.lit(name).alias("key"), utf8(text).alias("value"))
+
+
+def header_text(name: str) -> Column:
+    """The text of a header in a frame with the column `headers`."""
+    return F.filter("headers", lambda h: h["key"] == name)[0]["value"].cast("string")
+
+
 def publish(frame: DataFrame, bootstrap_servers: str, topic: str, extra_options: dict | None = None) -> None:
     """Write key/value rows to `topic` (needs the spark-sql-kafka package on the classpath)."""
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, "kafka.acks": "all"}
@@ -37,7 +47,6 @@ def send(df: DataFrame, value_text: Column, origin: list[str], topic: str, boots
     its messages from older ones. Without a broker the topic is an archive, Parquet in the frame of the Kafka source,
     in the shared folder. A send that fails fails the job."""
     spark, call = df.sparkSession, uuid.uuid4().hex
-    header = lambda name, text: F.struct(F.lit(name).alias("key"), utf8(text).alias("value"))
     headers = F.array(header("call", F.lit(call)), *[header(c, F.col(c).cast("string")) for c in origin])
     frame = message_frame(df, value_text, carry=origin).select("key", "value", headers.alias("headers"), F.lit(topic).alias("topic"))
     if bootstrap_servers:
@@ -47,6 +56,5 @@ def send(df: DataFrame, value_text: Column, origin: list[str], topic: str, boots
         archive = new_work_dir(spark, "topic")
         frame.write.parquet(archive)
         messages = spark.read.parquet(archive)
-    sent = lambda name: F.filter("headers", lambda h: h["key"] == name)[0]["value"].cast("string")
-    return messages.where(sent("call") == call).select(*[sent(c).cast(df.schema[c].dataType).alias(c) for c in origin],
-                                                       F.col("value").cast("string").alias("value"))
+    return messages.where(header_text("call") == call).select(
+        *[header_text(c).cast(df.schema[c].dataType).alias(c) for c in origin], F.col("value").cast("string").alias("value"))

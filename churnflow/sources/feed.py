@@ -6,6 +6,8 @@ everything downstream only needs that frame.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +34,20 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                                                                     max_offsets_per_trigger)).load()
 
 
-def read_kafka_batch(spark: SparkSession, bootstrap_servers: str, topic: str, headers: bool = False) -> DataFrame:
-    """Batch read of every offset of a topic, earliest to latest."""
-    opts = kafka_options(bootstrap_servers, topic)
-    opts["endingOffsets"] = "latest"
-    opts["includeHeaders"] = str(headers).lower()
+def batch_options(bootstrap_servers: str, topic: str, headers: bool = False, since: datetime | None = None) -> dict:
+    """Options of a batch read up to the latest offset, from the earliest or from the first message at `since`."""
+    opts = kafka_options(bootstrap_servers, topic) | {"endingOffsets": "latest", "includeHeaders": str(headers).lower()}
+    if since is not None:
+        del opts["startingOffsets"]
+        # A partition without messages since then has nothing to read.
+        opts |= {"startingTimestamp": str(int(since.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
+    return opts
+
+
+def read_kafka_batch(spark: SparkSession, bootstrap_servers: str, topic: str, headers: bool = False,
+                     since: datetime | None = None) -> DataFrame:
+    """Batch read of a topic, earliest to latest, or of its messages from `since` on."""
+    opts = batch_options(bootstrap_servers, topic, headers, since)
     return spark.read.format("kafka").options(**opts).load()
 
 

@@ -3,6 +3,8 @@ hold benchmark passages, and encode the rest."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +13,19 @@ from churnflow.llm import decontaminate, exact_dedup, quality, sentencepiece, si
 from churnflow.llm.reports import tokenizer
 
 
+SPAN = Decimal(2 ** 63)  # more than the rows of any table, and more than any doc_id
+
+
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """(row, doc): the documents with a name for each row, since ids may be null or repeated. Names sort by doc_id, null
-    last. They are written down, so that a task that runs again finds the same ones."""
-    row = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("doc_id"), F.monotonically_increasing_id().alias("n"))
+    """(row, doc): the documents with a number for each row, since ids may be null or repeated. Numbers sort by doc_id,
+    null last. They are written down, so that a task that runs again finds the same ones."""
+    row = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(SPAN)) * F.lit(SPAN) + F.monotonically_increasing_id().cast("decimal(20,0)")
     return stage(spark, docs.select(row.alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents of `numbered` rows whose names are not in `dropped`."""
-    return rows.join(dropped.select(F.col("row.n").alias("dropped")), F.col("row.n") == F.col("dropped"), "left_anti").select("doc.*")
+    """The documents of `numbered` rows whose numbers are not in `dropped`."""
+    return rows.join(dropped.select("row"), "row", "left_anti").select("doc.*")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

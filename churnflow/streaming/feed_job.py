@@ -36,7 +36,8 @@ LEDGER = "_batches"
 COUNTS = "_batch_counts"
 FILES = "_files"
 VIEW = "_churn_view"
-STORED = [*S.WRITTEN_TABLES, LEDGER, COUNTS, FILES, VIEW]
+RECOVERED = "_recovered"
+STORED = [*S.WRITTEN_TABLES, LEDGER, COUNTS, FILES, VIEW, RECOVERED]
 
 Sink = Callable[[DataFrame, str, str, Batch], None]
 

@@ -1,7 +1,7 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Words become symbols (insult, threat, target, negation, reported speech, other). Small transducers rewrite them in
-turn: negation marks an insult that is denied, reported speech one that is quoted, a target one that is aimed at
+turn: negation marks an insult or threat that is denied, reported speech one that is quoted, a target one that is aimed at
 somebody. They are composed into one machine that runs once over each clause. What comes out is counted and
 weighted by a regression, so a quoted insult weighs what labelled texts say it weighs. Insults are learned too:
 words and word beginnings that labelled toxic texts hold far more often than others.
@@ -27,7 +27,10 @@ STEMS = range(3, 9)  # characters of a word beginning
 REMEMBERED = 500_000
 
 #: Words of the closed classes in English, German, French and Spanish.
-THREATS = "kill hurt destroy shoot stab burn beat punish töten schlagen verletzen tuer frapper brûler matar golpear quemar"
+THREATS = ("kill kills killed killing hurt hurts hurting destroy destroys destroyed destroying shoot shoots shot shooting stab stabs "
+           "stabbed stabbing burn burns burned burning beat beats beaten beating punish punishes punished punishing töten töte tötet "
+           "getötet schlagen schlage schlägt geschlagen verletzen verletze verletzt tuer tue tué frapper frappe frappé brûler brûle brûlé "
+           "matar mato mataré golpear golpeo golpearé quemar quemo quemaré")
 TARGETS = ("you your yours he him his she her they them their people du dich dein ihr euch sie er tu toi ton vous "
            "votre il elle ils eux tú usted ustedes él ella ellos")
 NEGATIONS = "not no never isn't aren't don't nobody nicht kein keine nie niemals ne pas jamais aucun nunca jamás ningún"
@@ -45,7 +48,7 @@ def negation(state: int, symbol: str) -> tuple[int, str]:
     """State: words for which the latest negation still holds."""
     if symbol == "n":
         return 3, "."
-    return max(0, state - 1), "N" if state and symbol in "Ii" else symbol
+    return max(0, state - 1), "N" if state and symbol in "Iit" else symbol
 
 
 def reported(state: int, symbol: str) -> tuple[int, str]:
@@ -169,8 +172,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, id_col:
     taught = (labels.select(F.col(id_col), F.col(label_col).cast("int").alias("label")).where(training)
               .where("label IN (0, 1)").select(F.col(id_col).alias("taught_id"), "label"))
     share = learn / max(1, taught.count())
-    # At most about `learn` ids, so this side is small at any size of the input.
-    chosen = F.broadcast(taught.where(F.abs(F.xxhash64("taught_id") / F.lit(2.0 ** 63)) <= share).limit(learn))
+    # At most `learn` ids, so this side is small at any size of the input. Their hashes choose them, the same ones in every run.
+    place = F.abs(F.xxhash64("taught_id") / F.lit(2.0 ** 63))
+    chosen = F.broadcast(taught.where(place <= share).orderBy(place, "taught_id", "label").limit(learn))
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(~training, F.lit(False)).alias("held_out"), text.alias("text"))
     labelled = stage(spark, rows.join(chosen, F.col("id") == F.col("taught_id")).select("text", "label")

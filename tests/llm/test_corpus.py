@@ -262,6 +262,38 @@ def test_toxicity_and_quality_on_held_out_rows(spark):
     assert np.mean([r["keep"] == bool(truth[r["doc_id"]][0]) for r in found if r["doc_id"] in truth and r["doc_id"] % 3 == 0]) > 0.95
 
 
+def test_clause_grammar_equals_its_transducers_in_turn():
+    rng = random.Random(8)
+    for _ in range(2000):
+        clause = [rng.choice("Iitynr....") for _ in range(rng.randint(1, 14))]
+        want = clause
+        for step in (toxicity.negation, toxicity.reported, toxicity.aimed):
+            state, out = 0, []
+            for symbol in want:
+                state, symbol = step(state, symbol)
+                out.append(symbol)
+            want = out
+        state, got = toxicity.START, []
+        for symbol in clause:
+            state, symbol = toxicity.GRAMMAR[state, symbol]
+            got.append(symbol)
+        assert got == want
+
+
+def test_denied_threats_score_lower(spark):
+    """Threats here are made up for the test. Lengths vary, so that the word more in a denial tells nothing."""
+    threats = ["I will kill you", "they are killing them", "we hurt him now"]
+    denied = ["I will not kill you", "they are not killing them", "we never hurt him now"]
+    rng, rows = random.Random(6), []
+    for n in range(400):
+        rows.append((n, f"{sentence(rng, rng.randint(4, 40))}. {rng.choice(threats if n % 2 else denied)}.", n % 2))
+    before = sentence(rng, 20)
+    rows += [(1000 + n, f"{before}. {said}.", None) for n, said in enumerate(["I will kill you", "I will not kill you", "I am killing you"])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(table.drop("toxic"), table.drop("text"), F.lit(True)).collect()}
+    assert score[1001] < 0.5 < score[1000] and score[1002] == pytest.approx(score[1000])
+
+
 def test_empty_tables(spark, docs):
     none, no_labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -1,9 +1,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnflow import schemas as S
 from churnflow.plans import feed_reports as fr
+from churnflow.plans.load import LoadOptions, hot_keys
+from churnflow.streaming import feed_job
 from tests.brute import load_model
 
 
@@ -67,3 +70,19 @@ def test_hot_key_split_changes_nothing(spark, case):
     got = {(r["partition"], r["offset"], r["table_name"], r["error_reason"]) for r in hot.errors.collect()}
     assert got == m["errors"]
     assert hot.decided.count() == fr.load(spark, data_dir).decided.count()
+
+
+def test_a_key_with_a_tenth_of_a_large_load_is_hot(spark):
+    stats = spark.createDataFrame([(1, 560_000), (2, 7)], "customer_id int, n bigint")
+    hot = hot_keys(stats, LoadOptions(load_ts=fr.AS_OF).hot_rows)
+    assert [r.customer_id for r in hot.collect()] == [1]
+
+
+def test_messages_of_one_file_are_dealt_over_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(feed_job, "MESSAGES_PER_TASK", 50)
+    cols = "CAST(0 AS INT) AS partition", "id AS offset", "TIMESTAMP'2026-01-01' AS timestamp", "CAST('{}' AS BINARY) AS value"
+    batch = spark.range(5_000, numPartitions=1).selectExpr(f"'{S.FEED_TOPIC}' AS topic", *cols)
+    parsed = feed_job.FeedLoader(spark, "unused", None).prepare(batch)
+    sizes = [r["count"] for r in parsed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5_000
+    assert max(sizes) <= 100

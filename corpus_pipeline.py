@@ -24,8 +24,12 @@ def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents of `numbered` rows whose numbers are not in `dropped`."""
-    return rows.join(dropped.select("row"), "row", "left_anti").select("doc.*")
+    """The documents of `numbered` rows whose numbers are not in `dropped`.
+
+    The numbers are written first. Spark then knows how few they are, and can send them to the texts instead of
+    shuffling all texts."""
+    dropped = stage(rows.sparkSession, dropped.select("row"), "dropped")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

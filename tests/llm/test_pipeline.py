@@ -55,3 +55,12 @@ def test_poor_texts_go_by_row(spark, folder):
 def test_empty_table(spark, folder):
     for _, step in stages.STAGES[:-1]:
         assert kept(spark, step, folder, []) == Counter()
+
+
+def test_few_dropped_rows_leave_the_texts_where_they_are(spark, capsys):
+    docs = spark.range(5).selectExpr("CAST(id AS DECIMAL(38,0)) AS row", "struct(id AS doc_id, 'text' AS text) AS doc")
+    dropped = spark.range(10_000_000).where("id % 5000000 = 3").selectExpr("CAST(id AS DECIMAL(38,0)) AS row")
+    left = stages.without(docs, dropped)
+    left.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert sorted(r.doc_id for r in left.collect()) == [0, 1, 2, 4]

@@ -29,7 +29,7 @@ HEAD = 300_000  # most frequent words, whose exact counts are sent to the worker
 FILTER_MB = 512  # most that one filter may take; more word pairs are spread over several, and texts read once for each
 SHARD = 500_000  # inserted levels in one piece of the filter, built by one task
 CHUNK = 1_000_000  # tokens counted or scored at once
-REMEMBERED = 500_000
+REMEMBERED = 200_000  # words whose hashes a worker keeps, about 40 MB
 
 
 class WordHashes(dict):

@@ -325,3 +325,10 @@ def test_probabilities_after_a_word_add_up_to_one(spark):
         at = np.full(len(every), counts.words.levels(np.array([before]))[0])
         total = (10 ** model.log10(at, own, counts.pairs.levels(pairs))).sum()
         assert 0.9 < total + (1 - model.weights[at[0]]) * model.unseen < 1.1, (first, seen[first], total)
+
+
+def test_workers_remember_a_bounded_number_of_words():
+    hashes = language_model.WordHashes()
+    for _ in language_model._tokens(hashes, (b"%d" % i for i in range(400_000))):
+        pass
+    assert len(hashes) <= 200_001

@@ -86,3 +86,14 @@ def test_messages_of_one_file_are_dealt_over_small_tasks(spark, monkeypatch):
     sizes = [r["count"] for r in parsed.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 5_000
     assert max(sizes) <= 100
+
+
+def test_messages_of_one_row_group_are_dealt_although_its_file_has_many_splits(spark, monkeypatch):
+    monkeypatch.setattr(feed_job, "MESSAGES_PER_TASK", 50)
+    cols = "CAST(0 AS INT) AS partition", "TIMESTAMP'2026-01-01' AS timestamp", "CAST('{}' AS BINARY) AS value"
+    split = spark.range(0, 100, 1, 100).where("id = 7")  # 100 partitions, of which one has rows
+    batch = split.selectExpr(f"'{S.FEED_TOPIC}' AS topic", *cols, "explode(sequence(1L, 5000L)) AS offset")
+    parsed = feed_job.FeedLoader(spark, "unused", None).prepare(batch)
+    sizes = [r["count"] for r in parsed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5_000
+    assert max(sizes) <= 100

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from churnflow import schemas as S
 from churnflow.plans import feed_reports as fr
-from churnflow.plans.load import LoadOptions, hot_keys
+from churnflow.plans.load import LoadOptions, attach_kept, hot_keys
 from churnflow.streaming import feed_job
 from tests.brute import load_model
 
@@ -97,3 +97,19 @@ def test_messages_of_one_row_group_are_dealt_although_its_file_has_many_splits(s
     sizes = [r["count"] for r in parsed.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 5_000
     assert max(sizes) <= 100
+
+
+def test_messages_without_a_key_do_not_meet_in_one_task(spark):
+    messages = spark.range(8_000, numPartitions=8).selectExpr("IF(id % 2 = 0, CAST(id AS INT), NULL) AS customer_id", "id")
+    kept = spark.range(0, 8_000, 4).selectExpr("CAST(id AS INT) AS customer_id", "true AS k_exists")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = attach_kept(messages, kept, spark.createDataFrame([(0,)], "customer_id int"))
+        keyless = joined.where("customer_id IS NULL").groupBy(F.spark_partition_id()).count().collect()
+        assert joined.count() == 8_000
+        assert joined.where("k_exists").count() == 2_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum(r["count"] for r in keyless) == 4_000
+    assert max(r["count"] for r in keyless) == 500

@@ -28,7 +28,8 @@ BITS = 16  # of the filter for each inserted level: about one false answer in tw
 HEAD = 300_000  # most frequent words, whose exact counts are sent to the workers (5 MB)
 FILTER_MB = 512  # most that one filter may take; more word pairs are spread over several, and texts read once for each
 SHARD = 500_000  # inserted levels in one piece of the filter, built by one task
-CHUNK = 1_000_000  # tokens counted or scored at once
+CHUNK = 1_000_000  # tokens counted at once: the more, the fewer rows are shuffled
+LOOKED_UP = 200_000  # tokens looked up in the filter at once, for which a worker holds many arrays of that length
 REMEMBERED = 200_000  # words whose hashes a worker keeps, about 40 MB
 
 
@@ -70,8 +71,8 @@ class Scale:
 WORDS, PAIRS = Scale(1.2), Scale(1.4)  # all pairs after a word are divided by its count, so words are rounded less
 
 
-def _tokens(hashes: WordHashes, texts: Iterator[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Chunks of texts as (number of texts, token hashes, tokens in each text)."""
+def _tokens(hashes: WordHashes, texts: Iterator[bytes], chunk: int = CHUNK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Texts of about `chunk` tokens at a time as (number of texts, token hashes, tokens in each text)."""
     parts, sizes, total = [], [], 0
     for text in texts:
         words = text.lower().split()  # bytes: A-Z only, ASCII white space only
@@ -81,7 +82,7 @@ def _tokens(hashes: WordHashes, texts: Iterator[bytes]) -> Iterator[tuple[int, n
         total += len(words)
         if len(hashes) > REMEMBERED:
             hashes.clear()
-        if total >= CHUNK:
+        if total >= chunk:
             yield len(sizes), np.concatenate(parts), np.array(sizes)
             parts, sizes, total = [], [], 0
     if sizes:
@@ -231,7 +232,7 @@ def _tally(sent):
     """How often the levels of the word before, of the word and of their pair meet in texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (t for batch in batches for t in batch.column(0).to_pylist())
-        for _, words, _ in _tokens(WordHashes(), texts):
+        for _, words, _ in _tokens(WordHashes(), texts, LOOKED_UP):
             _, before, own, pair = sent.value.levels(words)
             met, times = np.unique((before * (WORDS.top + 1) + own) * (PAIRS.top + 1) + pair, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(times)], ["levels", "n"])
@@ -245,7 +246,7 @@ def _score_part(model, sent):
         hashes = WordHashes()
         for batch in batches:
             done = 0
-            for texts, words, sizes in _tokens(hashes, iter(batch.column(1).to_pylist())):
+            for texts, words, sizes in _tokens(hashes, iter(batch.column(1).to_pylist()), LOOKED_UP):
                 begins = np.concatenate(([0], np.cumsum(sizes)[:-1]))
                 scores = np.add.reduceat(token_scores(model.value, sent.value, words), begins)
                 yield pa.RecordBatch.from_arrays([batch.column(0)[done:done + texts], pa.array(scores)], ["key", "more"])
@@ -261,7 +262,7 @@ def _score(model, sent, head):
         hashes = WordHashes()
         for batch in batches:
             done = 0
-            for texts, words, sizes in _tokens(hashes, iter(batch.column(1).to_pylist())):
+            for texts, words, sizes in _tokens(hashes, iter(batch.column(1).to_pylist()), LOOKED_UP):
                 begins = np.concatenate(([0], np.cumsum(sizes)[:-1]))
                 at = np.minimum(np.searchsorted(common, words), max(0, len(common) - 1))
                 is_common = common[at] == words if len(common) else np.zeros(len(words), dtype=bool)

@@ -6,8 +6,10 @@ import os
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -332,3 +334,16 @@ def test_workers_remember_a_bounded_number_of_words():
     for _ in language_model._tokens(hashes, (b"%d" % i for i in range(400_000))):
         pass
     assert len(hashes) <= 200_001
+
+
+def test_long_partitions_are_looked_up_a_part_at_a_time():
+    asked = []
+
+    def levels(words):
+        asked.append(len(words))
+        return [np.zeros(len(words), dtype=np.int64)] * 4
+
+    texts = pa.RecordBatch.from_arrays([pa.array([b"a b c " * 100] * 3_000)], ["text"])
+    list(language_model._tally(SimpleNamespace(value=SimpleNamespace(levels=levels)))(iter([texts])))
+    assert sum(asked) == 903_000
+    assert max(asked) <= 201_000

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from churnflow import schemas as S
 from churnflow.plans import feed_reports as fr
+from churnflow.plans import landing_reports as lr
 from churnflow.plans.load import LoadOptions, attach_kept, hot_keys
 from churnflow.streaming import feed_job
 from tests.brute import load_model
@@ -99,6 +100,17 @@ def test_messages_of_one_row_group_are_dealt_although_its_file_has_many_splits(s
     assert max(sizes) <= 100
 
 
+def test_landing_records_are_dealt_over_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lr, "MESSAGES_PER_TASK", 50)
+    lines = "CAST(repeat('{}\n', 500) AS BINARY) AS content"
+    files = spark.range(10, numPartitions=1).selectExpr(f"concat('{lr.LANDING_FOLDER}/', id, '.json') AS path",
+                                                        "TIMESTAMP'2026-01-01' AS modificationTime", "1500L AS length", lines)
+    parsed = feed_job.LandingLoader(spark, "unused", None, lr.LANDING_FOLDER).prepare(files)
+    sizes = [r["count"] for r in parsed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5_000
+    assert max(sizes) <= 100
+
+
 def test_messages_without_a_key_do_not_meet_in_one_task(spark):
     messages = spark.range(8_000, numPartitions=8).selectExpr("IF(id % 2 = 0, CAST(id AS INT), NULL) AS customer_id", "id")
     kept = spark.range(0, 8_000, 4).selectExpr("CAST(id AS INT) AS customer_id", "true AS k_exists")

@@ -100,6 +100,21 @@ def test_messages_of_one_row_group_are_dealt_although_its_file_has_many_splits(s
     assert max(sizes) <= 100
 
 
+def test_a_report_parses_messages_of_one_row_group_in_small_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(fr, "MESSAGES_PER_TASK", 50)
+    cols = "CAST(0 AS INT) AS partition", "id AS offset", "TIMESTAMP'2026-01-01' AS timestamp", "CAST('{}' AS BINARY) AS value"
+    topic = spark.range(5_000, numPartitions=1).selectExpr(f"'{S.FEED_TOPIC}' AS topic", *cols)
+    topic.write.parquet(f"{scratch}/customer_messages.parquet")
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")  # many splits, of which one holds the start of the row group
+    try:
+        sizes = [r["count"] for r in fr.parsed_feed(spark, scratch).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    assert sum(sizes) == 5_000
+    assert max(sizes) <= 100
+
+
 def test_landing_records_are_dealt_over_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(lr, "MESSAGES_PER_TASK", 50)
     lines = "CAST(repeat('{}\n', 500) AS BINARY) AS content"
